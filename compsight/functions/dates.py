@@ -27,4 +27,4 @@ def parse_date(raw: Column, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
 
 def whole_days_between(later: Column, earlier: Column) -> Column:
     """Whole days from ``earlier`` to ``later``, truncated toward zero."""
-    return F.timestampdiff("DAY", earlier, later)
+    return F.timestamp_diff("DAY", earlier, later)

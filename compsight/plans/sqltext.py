@@ -198,3 +198,85 @@ def _cleaned_select() -> str:
 
 CLEAN_CTE = RECORDS_CTE + f""",
 clean AS ({_cleaned_select()})"""
+
+
+def _alias_values() -> str:
+    from ..functions.property_types import TYPE_ALIASES
+    rows = []
+    for k, v in TYPE_ALIASES.items():
+        val = "NULL" if v is None else "'" + v + "'"
+        rows.append(f"('{k}', {val})")
+    return ", ".join(rows)
+
+
+def geodesic_km(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """Lambert's formula on WGS-84, in kilometres (same rule as the Spark expression)."""
+    f = 1 / 298.257223563
+    b1 = f"atan({1 - f!r} * tan(radians({lat1})))"
+    b2 = f"atan({1 - f!r} * tan(radians({lat2})))"
+    h = (f"(pow(sin(({b2} - {b1}) / 2), 2) + cos({b1}) * cos({b2}) * "
+         f"pow(sin(radians({lon2} - {lon1}) / 2), 2))")
+    sigma = f"(2 * asin(sqrt(least(greatest({h}, 0.0), 1.0))))"
+    p = f"(({b1} + {b2}) / 2)"
+    q = f"(({b2} - {b1}) / 2)"
+    x = f"(({sigma} - sin({sigma})) * pow(sin({p}), 2) * pow(cos({q}), 2) / pow(cos({sigma} / 2), 2))"
+    y = f"(({sigma} + sin({sigma})) * pow(cos({p}), 2) * pow(sin({q}), 2) / pow(sin({sigma} / 2), 2))"
+    d = f"(6378.137 * ({sigma} - {f / 2!r} * ({x} + {y})))"
+    valid = (f"({lat1} IS NOT NULL AND {lon1} IS NOT NULL AND {lat2} IS NOT NULL AND {lon2} IS NOT NULL "
+             f"AND abs({lat1}) <= 90 AND abs({lat2}) <= 90)")
+    return (f"(CASE WHEN NOT {valid} THEN NULL WHEN {sigma} = 0 THEN 0.0 "
+            f"WHEN abs({sigma} - pi()) < 1e-12 THEN NULL ELSE {d} END)")
+
+
+# Cleaned records with alias types and cached coordinates, and their pairs.
+CACHE_KEYS_CTE = f"""
+cache_keys AS (
+  SELECT check_key, arg_min({{'lat': lat, 'lon': lon}}, (lat IS NULL OR lon IS NULL, address)) AS best,
+         bool_or(lat IS NOT NULL AND lon IS NOT NULL) AS any_resolved
+  FROM (SELECT *, {check_key('address')} AS check_key FROM geocode_cache WHERE address IS NOT NULL)
+  GROUP BY check_key)"""
+
+TYPED_CTE = CLEAN_CTE + f""",
+aliases AS (SELECT * FROM (VALUES {_alias_values()}) t(k, v)),
+typed AS (
+  SELECT c.*, (c.type_norm IS NULL OR a.k IS NOT NULL) AS matched,
+         CASE WHEN c.type_norm IS NOT NULL THEN a.v END AS type
+  FROM clean c LEFT JOIN aliases a ON c.type_norm = a.k)"""
+
+COORD_CTE = TYPED_CTE + "," + CACHE_KEYS_CTE + f""",
+located AS (
+  SELECT t.*, k.best.lat AS lat, k.best.lon AS lon
+  FROM typed t LEFT JOIN cache_keys k ON {check_key('t.address')} = k.check_key)"""
+
+PAIRS_CTE = COORD_CTE + """,
+pairs AS (
+  SELECT c.*, s.address AS s_address, s.date AS s_date, s.age AS s_age, s.effective_age AS s_effective_age,
+         s.gla AS s_gla, s.lot_size_sf AS s_lot_size_sf, s.rooms AS s_rooms, s.beds AS s_beds,
+         s.bath_score AS s_bath_score, s.full_baths AS s_full_baths, s.half_baths AS s_half_baths,
+         s.type AS s_type, s.lat AS s_lat, s.lon AS s_lon
+  FROM located c JOIN located s ON c.order_id = s.order_id AND s.role = 'subject'
+  WHERE c.role <> 'subject')"""
+
+DEDUP_CTE = PAIRS_CTE + """,
+distinct_pairs AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id, match_key ORDER BY role_order, pos) AS rn
+    FROM pairs WHERE match_key IS NOT NULL AND match_key <> '') WHERE rn = 1),
+labelled AS (SELECT *, CAST(role = 'comp' AS INTEGER) AS is_comp FROM distinct_pairs)"""
+
+
+def nz(x: str) -> str:
+    return f"nullif({x}, 0)"
+
+
+def differences_sql() -> str:
+    from ..operators.pairs import ABS_NAMES, DIFFERENCES
+    parts = []
+    for name, (s_col, c_col, zero_missing) in DIFFERENCES.items():
+        s, c = f"s_{s_col}", c_col
+        parts.append(f"({nz(s)} - {nz(c)}) AS {name}" if zero_missing else f"({s} - {c}) AS {name}")
+    for name, (s_col, c_col, zero_missing) in DIFFERENCES.items():
+        s, c = f"s_{s_col}", c_col
+        e = f"({nz(s)} - {nz(c)})" if zero_missing else f"({s} - {c})"
+        parts.append(f"abs({e}) AS {ABS_NAMES[name]}")
+    return ", ".join(parts)

@@ -16,3 +16,21 @@ tables:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+
+def _ship_code_by_value() -> None:
+    """Let Python workers run this package's functions without installing it.
+
+    Functions and classes used inside Pandas UDFs and ``mapInPandas`` are
+    serialised by value instead of by module reference.
+    """
+    try:
+        from pyspark import cloudpickle
+        cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+    except (ImportError, AttributeError, ValueError):
+        pass
+
+
+_ship_code_by_value()

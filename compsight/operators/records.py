@@ -111,16 +111,18 @@ def _record_array(roles: tuple[str, ...]) -> Column:
 
 
 def flatten_records(current: DataFrame,
-                    roles: tuple[str, ...] = ("subject", "comp", "listing")) -> DataFrame:
+                    roles: tuple[str, ...] = ("subject", "comp", "listing"),
+                    extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per subject, comp and listing of each current appraisal.
 
     Keyed by (order_id, role, pos); ``pos`` is the 0-based array index, kept
-    even when other elements are NULL.  Generating rows keeps the input's
+    even when other elements are NULL.  ``extra`` names appraisal-level
+    columns copied to every record.  Generating rows keeps the input's
     partitioning by order_id.
     """
-    return current.select("order_id", "received_at",
+    return current.select("order_id", "received_at", *extra,
                           F.inline(_record_array(roles))).select(
-        "order_id", "role", "pos", "role_order", *RECORD_FIELDS.keys(), "received_at")
+        "order_id", "role", "pos", "role_order", *RECORD_FIELDS.keys(), "received_at", *extra)
 
 
 def ingest_records(current: DataFrame) -> DataFrame:

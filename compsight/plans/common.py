@@ -23,16 +23,20 @@ def current(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaned_records(spark: SparkSession, folder: str, coordinates: bool = False,
-                    canonical: bool = False, towns: bool = False) -> DataFrame:
+                    canonical: bool = False, towns: bool = False,
+                    cache: DataFrame | None = None) -> DataFrame:
     """Cleaned records with alias types, and optionally canonical types,
-    cached coordinates and gazetteer towns."""
+    cached coordinates (from ``cache``, by default the folder's geocode
+    cache) and gazetteer towns."""
     recs = with_clean_values(R.flatten_records(current(spark, folder)))
     if canonical:
         recs = canonical_property_type(recs)
     else:
         recs = property_type_lookup(recs).withColumn("property_type", F.col("type"))
     if coordinates:
-        recs = attach_coordinates(recs, read_table(spark, folder, "geocode_cache"))
+        if cache is None:
+            cache = read_table(spark, folder, "geocode_cache")
+        recs = attach_coordinates(recs, cache)
     else:
         recs = recs.withColumns({"lat": F.lit(None).cast("double"), "lon": F.lit(None).cast("double")})
     if towns:

@@ -132,9 +132,9 @@ t AS (SELECT p.order_id, p.role, p.pos, st.town AS subject_city, ct.town AS cand
 SELECT *, CAST(lower(subject_city) = lower(candidate_city) AS INTEGER) AS same_city FROM t"""
 
 
-def feature_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def feature_pairs(spark: SparkSession, folder: str, cache: DataFrame | None = None) -> DataFrame:
     """Every pair with canonical types, coordinates and all features."""
-    p = _distance(pairs(spark, folder, coordinates=True, canonical=True))
+    p = _distance(pairs(spark, folder, coordinates=True, canonical=True, cache=cache))
     days, recent = P.sold_recently(F.col("s_date"), F.col("date"))
     feats = {**P.differences(p), "same_property_type": P.same_property_type(
         F.col("s_property_type"), F.col("property_type")), "sold_recently": recent,

@@ -289,9 +289,12 @@ class PairwiseRanker:
         re-planning costs more than it saves."""
         spark = df.sparkSession
         previous = {k: spark.conf.get(k, None) for k in (
-            "spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+            "spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions",
+            "spark.sql.execution.arrow.pyspark.enabled")}
         row_partitions = int(previous["spark.sql.shuffle.partitions"] or 200)
         spark.conf.set("spark.sql.adaptive.enabled", "false")
+        # Histograms come back through Arrow, not row by row.
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
         # Histograms are bounded by nodes x features x bins, so a few reducers suffice.
         spark.conf.set("spark.sql.shuffle.partitions", str(min(row_partitions, self.params.histogram_partitions)))
         try:

@@ -43,4 +43,4 @@ def csv_table_io(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv(spark, out, RESPONSE_SCHEMA)
 
 
-CSV_TABLE_IO_SQL = "SELECT order_id, rank, response FROM explanation_responses"
+CSV_TABLE_IO_SQL = "SELECT order_id, rank, nullif(response, '') AS response FROM explanation_responses"

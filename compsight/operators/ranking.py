@@ -150,50 +150,32 @@ def _bin_expr(col: str, cuts: list[float]) -> Column:
     return F.when(c.isNull() | F.isnan(c), F.lit(-1)).otherwise(count)
 
 
-def _int_map(d: dict) -> Column:
-    if not d:
-        return F.create_map().cast("map<int,int>")
-    return F.create_map(*[F.lit(int(x)) for kv in sorted(d.items()) for x in kv])
-
-
-def _routing(tree: dict) -> tuple[Column, Column, Column]:
-    """Split feature, split bin and NULL side per internal node, as map literals.
-
-    Literal maps are passed to generated code as references, so the code of
-    every level and every round is the same and compiles once.
-    """
-    inner = {n: f for n, f in enumerate(tree["feature"]) if f >= 0}
-    feats = _int_map(inner)
-    ks = _int_map({n: tree["_bin_split"][n] for n in inner})
-    dls = _int_map({n: int(tree["default_left"][n]) for n in inner})
-    return feats, ks, dls
-
-
-def _route(df: DataFrame, tree: dict, depth: int, out: str = "node") -> DataFrame:
-    """Add the node reached after ``depth`` levels of a (partial) tree.
-
-    Each level is its own projection over the previous level's node column,
-    so the expression stays linear in the depth.
-    """
-    feats, ks, dls = _routing(tree)
-    df = df.withColumn(out, F.lit(0))
-    node = F.col(out)
+def _tree_arrays(trees: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Stacked (model, node) arrays: split feature, split bin, NULL side and leaf value."""
+    feat = np.array([t["feature"] for t in trees], dtype=np.int64)
+    ks = np.array([t["_bin_split"] for t in trees], dtype=np.int64)
+    dl = np.array([t["default_left"] for t in trees], dtype=bool)
+    val = np.array([t["value"] for t in trees], dtype=np.float64)
+    return feat, ks, dl, val
+
+
+def _route_bins(bins: np.ndarray, model: np.ndarray, feat: np.ndarray, ks: np.ndarray, dl: np.ndarray,
+                depth: int) -> np.ndarray:
+    """Node reached by each binned row after ``depth`` levels of its model's tree."""
+    rows = np.arange(bins.shape[0])
+    node = np.zeros(bins.shape[0], dtype=np.int64)
     for _ in range(depth):
-        f = F.element_at(feats, node)
-        b = F.element_at(F.col("bins"), f + 1)
-        left = F.when(b == -1, F.element_at(dls, node) == 1).otherwise(b < F.element_at(ks, node))
-        df = df.withColumn(out, F.when(f.isNull(), node).otherwise(2 * node + 2 - left.cast("int")))
-    return df
-
-
-def _leaf_values(tree: dict) -> Column:
-    values = {n: float(v) for n, (f, v) in enumerate(zip(tree["feature"], tree["value"])) if f == -1}
-    return F.create_map(*[F.lit(x) for n, v in sorted(values.items()) for x in (n, v)])
+        f = feat[model, node]
+        inner = f >= 0
+        b = bins[rows, np.where(inner, f, 0)]
+        left = np.where(b == -1, dl[model, node], b < ks[model, node])
+        node = np.where(inner, 2 * node + 2 - left.astype(np.int64), node)
+    return node
 
 
-def pairwise_gradients(rows: DataFrame, label: str = "label", group: str = "order_id") -> DataFrame:
+def pairwise_gradients(rows: DataFrame, label: str = "label", group=("model", "order_id")) -> DataFrame:
     """Add exact per-row gradient ``g`` and Hessian ``h`` of the pairwise loss."""
-    w = Window.partitionBy(group)
+    w = Window.partitionBy(*group)
     centred = F.col("score") - F.avg("score").over(w)
     df = rows.withColumn("_c", centred)
     pos = F.col(label) == 1
@@ -284,9 +266,20 @@ class PairwiseRanker:
         return cuts
 
     def fit(self, df: DataFrame) -> RankerModel:
-        """Train; adaptive execution is paused meanwhile, because the loop
-        runs hundreds of small aggregations over pre-partitioned data where
-        re-planning costs more than it saves."""
+        """Train one model on all rows of ``df``."""
+        return self._train(df, None, 1)[0]
+
+    def fit_folds(self, df: DataFrame, fold_col: str, n_folds: int) -> list[RankerModel]:
+        """Train ``n_folds`` models at once; model ``m`` learns from the rows whose
+        ``fold_col`` is not ``m``.  Every level of every model is built in the same
+        aggregation, so k models cost about as many Spark jobs as one."""
+        others = F.filter(F.sequence(F.lit(0), F.lit(n_folds - 1)), lambda m: m != F.col(fold_col))
+        return self._train(df.withColumn("_models", others), "_models", n_folds)
+
+    def _train(self, df: DataFrame, models_col: str | None, n_models: int) -> list[RankerModel]:
+        """Adaptive execution is paused meanwhile, because the loop runs hundreds
+        of small aggregations over pre-partitioned data where re-planning costs
+        more than it saves."""
         spark = df.sparkSession
         previous = {k: spark.conf.get(k, None) for k in (
             "spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions",
@@ -298,7 +291,7 @@ class PairwiseRanker:
         # Histograms are bounded by nodes x features x bins, so a few reducers suffice.
         spark.conf.set("spark.sql.shuffle.partitions", str(min(row_partitions, self.params.histogram_partitions)))
         try:
-            return self._fit(df, row_partitions)
+            return self._fit(df, models_col, n_models, row_partitions)
         finally:
             for k, v in previous.items():
                 if v is None:
@@ -306,58 +299,100 @@ class PairwiseRanker:
                 else:
                     spark.conf.set(k, v)
 
-    def _fit(self, df: DataFrame, row_partitions: int) -> RankerModel:
+    def _fit(self, df: DataFrame, models_col: str | None, n_models: int,
+             row_partitions: int) -> list[RankerModel]:
         p = self.params
         spark = df.sparkSession
         checkpoint_dir(spark)
         cuts = self._cuts(df)
         n_bins = [len(c) + 1 for c in cuts]
-        bins = F.array(*[_bin_expr(f, c) for f, c in zip(self.features, cuts)])
+        n_feat = len(self.features)
+        bin_cols = [f"b{i}" for i in range(n_feat)]
+        model_id = F.explode(F.col(models_col)) if models_col else F.lit(0)
         base = (df.select(F.col(self.group_col).alias("order_id"),
-                          F.col(self.label_col).cast("int").alias("label"), bins.alias("bins"))
-                .repartition(row_partitions, "order_id")
+                          F.col(self.label_col).cast("int").alias("label"), model_id.alias("model"),
+                          *[_bin_expr(f, c).alias(b) for f, c, b in zip(self.features, cuts, bin_cols)])
+                .repartition(row_partitions, "model", "order_id")
                 .withColumn("score", F.lit(0.0)))
-        base = base.checkpoint(eager=True)
-        rows = base
-        stale: list[DataFrame] = []
+        rows = base.checkpoint(eager=True)
         size = 2 ** (p.max_depth + 1) - 1
-        model = RankerModel(self.features, [], 0.0, {**p.__dict__})
+        width = max(n_bins) + 1
+        models = [RankerModel(self.features, [], 0.0, {**p.__dict__}) for _ in range(n_models)]
+        stale: list[DataFrame] = []
+        hist_schema = "model int, node int, f int, b int, g double, h double"
         for r in range(p.n_rounds):
             cur = pairwise_gradients(rows).cache()
-            tree = _empty_tree(size)
-            tree["_bin_split"] = [0] * size
-            active = {0: None}
+            trees = []
+            for _ in range(n_models):
+                t = _empty_tree(size)
+                t["_bin_split"] = [0] * size
+                trees.append(t)
+            active = {m: {0: None} for m in range(n_models)}
             for depth in range(p.max_depth + 1):
-                if not active:
+                if not any(active.values()):
                     break
                 if depth == p.max_depth:
-                    for n, (g, h) in active.items():
-                        tree["feature"][n] = -1
-                        tree["value"][n] = -p.learning_rate * g / (h + p.reg_lambda)
+                    for m, nodes in active.items():
+                        for n, (g, h) in nodes.items():
+                            trees[m]["feature"][n] = -1
+                            trees[m]["value"][n] = -p.learning_rate * g / (h + p.reg_lambda)
                     break
-                hist = (_route(cur, tree, depth).select("node", F.posexplode("bins").alias("f", "b"), "g", "h")
-                        .groupBy("node", "f", "b").agg(F.sum("g").alias("g"), F.sum("h").alias("h"))
+                feat, ks, dl, _ = _tree_arrays(trees)
+
+                def partial_histograms(batches, feat=feat, ks=ks, dl=dl, depth=depth):
+                    cells = n_models * size * n_feat * width
+                    for pdf in batches:
+                        bins = pdf[bin_cols].to_numpy(np.int64)
+                        model = pdf["model"].to_numpy(np.int64)
+                        node = _route_bins(bins, model, feat, ks, dl, depth)
+                        idx = (((model * size + node)[:, None] * n_feat + np.arange(n_feat)) * width
+                               + bins + 1).ravel()
+                        cnt = np.bincount(idx, minlength=cells)
+                        g = np.bincount(idx, weights=np.repeat(pdf["g"].to_numpy(), n_feat), minlength=cells)
+                        h = np.bincount(idx, weights=np.repeat(pdf["h"].to_numpy(), n_feat), minlength=cells)
+                        nz = np.nonzero(cnt)[0]
+                        mn, rest = np.divmod(nz, n_feat * width)
+                        f, b = np.divmod(rest, width)
+                        m, n = np.divmod(mn, size)
+                        yield pd.DataFrame({"model": m.astype("int32"), "node": n.astype("int32"),
+                                            "f": f.astype("int32"), "b": (b - 1).astype("int32"),
+                                            "g": g[nz], "h": h[nz]})
+
+                hist = (cur.select("model", *bin_cols, "g", "h").mapInPandas(partial_histograms, hist_schema)
+                        .groupBy("model", "node", "f", "b").agg(F.sum("g").alias("g"), F.sum("h").alias("h"))
                         .toPandas())
-                hist = hist[hist["node"].isin(list(active))]
-                splits = _best_splits(hist, n_bins, p)
-                nxt = {}
-                for n in active:
-                    g_tot, h_tot, best = splits.get(n, (0.0, 0.0, None))
-                    if best is None:
-                        tree["feature"][n] = -1
-                        tree["value"][n] = -p.learning_rate * g_tot / (h_tot + p.reg_lambda)
+                for m in range(n_models):
+                    if not active[m]:
                         continue
-                    f, k, miss_left, gl, hl, gr, hr = best
-                    tree["feature"][n] = f
-                    tree["_bin_split"][n] = k
-                    tree["threshold"][n] = cuts[f][k - 1]
-                    tree["default_left"][n] = miss_left
-                    nxt[2 * n + 1] = (gl, hl)
-                    nxt[2 * n + 2] = (gr, hr)
-                active = nxt
-            leaf = F.coalesce(F.element_at(_leaf_values(tree), F.col("node")), F.lit(0.0))
-            new_rows = _route(cur, tree, p.max_depth).select(
-                "order_id", "label", "bins", (F.col("score") + leaf).alias("score"))
+                    part = hist[(hist["model"] == m) & hist["node"].isin(list(active[m]))]
+                    splits = _best_splits(part, n_bins, p)
+                    nxt = {}
+                    tree = trees[m]
+                    for n in active[m]:
+                        g_tot, h_tot, best = splits.get(n, (0.0, 0.0, None))
+                        if best is None:
+                            tree["feature"][n] = -1
+                            tree["value"][n] = -p.learning_rate * g_tot / (h_tot + p.reg_lambda)
+                            continue
+                        f, k, miss_left, gl, hl, gr, hr = best
+                        tree["feature"][n] = f
+                        tree["_bin_split"][n] = k
+                        tree["threshold"][n] = cuts[f][k - 1]
+                        tree["default_left"][n] = miss_left
+                        nxt[2 * n + 1] = (gl, hl)
+                        nxt[2 * n + 2] = (gr, hr)
+                    active[m] = nxt
+            feat, ks, dl, val = _tree_arrays(trees)
+            depth = p.max_depth
+
+            def advance(batches, feat=feat, ks=ks, dl=dl, val=val):
+                for pdf in batches:
+                    model = pdf["model"].to_numpy(np.int64)
+                    node = _route_bins(pdf[bin_cols].to_numpy(np.int64), model, feat, ks, dl, depth)
+                    pdf["score"] = pdf["score"].to_numpy() + val[model, node]
+                    yield pdf
+
+            new_rows = rows.mapInPandas(advance, rows.schema)
             if (r + 1) % p.checkpoint_every == 0:
                 new_rows = new_rows.checkpoint(eager=True)
                 cur.unpersist()
@@ -366,11 +401,12 @@ class PairwiseRanker:
                 old.unpersist()
             stale = [x for x in (cur,) if x is not None]
             rows = new_rows
-            del tree["_bin_split"]
-            model.trees.append(tree)
+            for m in range(n_models):
+                del trees[m]["_bin_split"]
+                models[m].trees.append(trees[m])
         for old in stale:
             old.unpersist()
-        return model
+        return models
 
 
 def linear_model_scores(df: DataFrame, weights: dict[str, float], output: str = "score") -> DataFrame:

@@ -172,22 +172,19 @@ def cross_validate(spark: SparkSession, folder: str, n_folds: int = 3, seed: int
     """Train on all folds but one and report precision at 1 and 3 on the held-out orders.
 
     Folds are chosen by a seeded hash of the order id, so an order's
-    candidates stay together.
+    candidates stay together.  All fold models are grown in the same
+    histogram aggregations.
     """
     cands = stored_candidates(spark, folder).withColumn(
         "fold", F.pmod(F.xxhash64(F.lit(seed), F.col("order_id")), F.lit(n_folds)).cast("int"))
+    models = PairwiseRanker(FEATURES, params=params or RankerParams()).fit_folds(cands, "fold", n_folds)
     results = None
-    for f in range(n_folds):
-        train = cands.filter(F.col("fold") != f)
-        model = PairwiseRanker(FEATURES, params=params or RankerParams()).fit(train)
+    for f, model in enumerate(models):
         held = rank_by_score(model.transform(cands.filter(F.col("fold") == f)))
         p = precision_from_ranks(held).groupBy("n_orders").agg(
             F.max(F.when(F.col("k") == 1, F.col("precision"))).alias("precision_at_1"),
             F.max(F.when(F.col("k") == 3, F.col("precision"))).alias("precision_at_3"))
-        out = p.select(F.lit(f).alias("fold"), "n_orders", "precision_at_1", "precision_at_3")
-        fixed = fresh_dir(spark, f"cv-fold-{f}")
-        out.write.mode("overwrite").parquet(fixed)
-        part = spark.read.parquet(fixed)
+        part = p.select(F.lit(f).alias("fold"), "n_orders", "precision_at_1", "precision_at_3")
         results = part if results is None else results.unionByName(part)
     return results
 

@@ -92,7 +92,7 @@ def _street_words(street: Column) -> Column:
     eng = F.create_map(*[F.lit(x) for kv in ENGLISH_STREET_TYPES.items() for x in kv])
     first = F.element_at(words, 1)
     is_french = first.isin(*FRENCH_STREET_TYPES) & (F.size(words) > 1)
-    french = F.concat_ws(" ", first, F.initcap(F.array_join(F.slice(words, 2, 100), " ")))
+    french = F.concat_ws(" ", first, F.initcap(F.array_join(F.slice(words, 2, F.size(words)), " ")))
     body = F.slice(words, 1, F.size(words) - 1)
     english = F.when(F.map_contains_key(eng, last),
                      F.concat_ws(" ", F.initcap(F.array_join(body, " ")), F.element_at(eng, last))) \

@@ -41,12 +41,9 @@ def test_ranker_learns_and_round_trips(spark, small_folder):
     assert _pairwise_loss(scored) < _pairwise_loss(zero)
     folder = tempfile.mkdtemp(prefix="ranker-model-", dir="/tmp") + "/m"
     model.save(spark, folder)
-    again = RankerModel.load(spark, folder).transform(t, output="reloaded")
-    diff = again.filter(F.col("reloaded") != F.col("score")).count() if "score" in again.columns else None
     both = RankerModel.load(spark, folder).transform(scored, output="reloaded")
     assert both.filter(F.col("reloaded") != F.col("score")).count() == 0
-    assert diff in (None, 0)
-    # Precision at 3 of the learned ranking beats a ranking by a shuffled label.
+    # Most of each order's top three are comps.
     p = {r["k"]: r["precision"] for r in precision_from_ranks(rank_by_score(scored)).collect()}
     assert p[3] > 0.5
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import path_exists
 from ..tables import GEOCODE_CACHE_SCHEMA
 
 COORDS = T.StructType([T.StructField("lat", T.DoubleType(), True),
@@ -35,16 +36,9 @@ def write_cache_documents(cache: DataFrame, folder: str, per_document: int = 50_
      .write.mode("overwrite").text(folder))
 
 
-def _exists(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
-
-
 def read_cache_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Rows (address, lat, lon) of every document in ``folder``; failed entries are NULL."""
-    if not _exists(spark, folder):
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], GEOCODE_CACHE_SCHEMA)
     docs = spark.read.text(folder).filter(F.trim("value") != "")
     parsed = docs.select(F.explode(F.from_json("value", CACHE_DOCUMENT)).alias("address", "c"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators import feedback as FB
 from ..operators import records as R
-from ..session import fresh_dir
+from ..session import fresh_dir, path_exists
 from ..tables import APPRAISAL_SCHEMA, FEEDBACK_SCHEMA, VOTE_SCHEMA
 
 
@@ -42,8 +42,7 @@ def run_reducing_stream(stream: DataFrame, reduce_batch, out_dir: str, checkpoin
 
 
 def batch_outputs(spark: SparkSession, out_dir: str, schema) -> DataFrame:
-    from ..sources.geocode_cache import _exists
-    if not _exists(spark, f"{out_dir}/batches"):
+    if not path_exists(spark, f"{out_dir}/batches"):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(f"{out_dir}/batches")
 

@@ -28,3 +28,12 @@ JOBS = [
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
 def test_job_matches_sql(spark, folder, job, sql):
     assert_same(job(spark, folder), folder, sql)
+
+
+def test_missing_cache_document_reads_empty(spark):
+    import tempfile
+
+    from compsight.sources.geocode_cache import read_cache_documents
+    missing = tempfile.mkdtemp(prefix="cache-doc-", dir="/tmp") + "/absent"
+    df = read_cache_documents(spark, missing)
+    assert df.count() == 0 and df.columns == ["address", "lat", "lon"]

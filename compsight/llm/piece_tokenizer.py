@@ -27,7 +27,7 @@ from ..tables import read_table
 from .columns import only
 
 MODEL_FILE = "piece_bpe_32k.model"
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000  # in each worker
 
 _SPACE = "▁"
 _OWN_SPACE = "\ud800"  # stands for the space sign where a text itself has it; no valid text holds a surrogate
@@ -169,9 +169,15 @@ class PieceModel:
 
 
 def encoded(text: Column, model: PieceModel) -> Column:
-    """Ids of each text (``ids``) and whether decoding gives the same text again (``intact``); NULL for NULL."""
+    """Ids of each text (``ids``) and whether decoding gives the same text again (``intact``); NULL for NULL.
+
+    The model is broadcast, so that a worker keeps the words it knows from task to task.
+    """
+    shared = SparkSession.active().sparkContext.broadcast(model)
+
     @F.pandas_udf("ids array<int>, intact boolean")
     def encode(texts: pd.Series) -> pd.DataFrame:
+        model = shared.value
         ids = [None if t is None else model.encode(t) for t in texts]
         intact = [None if t is None else model.decode(i) == t for t, i in zip(texts, ids, strict=True)]
         arrays = [None if i is None else np.array(i, np.int32) for i in ids]

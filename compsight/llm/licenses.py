@@ -19,11 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from .columns import ascii_lower, let, only
+from .columns import ascii_except, ascii_lower, let, only
 
-# Characters between words, before and after A to Z have been lower-cased.
-_BETWEEN_RAW = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_BETWEEN = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
+# Characters between words.
+_BETWEEN = ascii_except("")
 
 # Phrases that always count, wherever their words stand consecutively.
 PHRASES = {
@@ -114,11 +113,21 @@ def signature_rules() -> list[tuple[str, str, str, int, float]]:
     return rules
 
 
-def _gate(rules: list[tuple]) -> str:
-    """A pattern found in every raw text in which any rule or phrase can match."""
+def _least(words: set[str]) -> list[str]:
+    """The words that contain no other of them."""
+    return sorted(w for w in words if not any(o != w and o in w for o in words))
+
+
+def _named(text: Column, rules: list[tuple]) -> Column:
+    """Whether any rule or phrase can match a raw text.
+
+    Plain searches for the longest word of each keyword rule out most texts. A
+    pattern then looks for whole keywords in the others.
+    """
     keywords = {r[0] for r in rules} | {"license", "cc by nc"}
-    least = [k for k in keywords if not any(o != k and o in k for o in keywords)]
-    return "(?i)" + "|".join(k.replace(" ", f"[{_BETWEEN_RAW}]+") for k in sorted(least))
+    words = _least({max(k.split(), key=len) for k in keywords})
+    whole = "(?i)" + "|".join(k.replace(" ", f"[{_BETWEEN}]+") for k in _least(keywords))
+    return let(F.lower(text), lambda t: reduce(Column.__or__, [F.contains(t, F.lit(w)) for w in words])) & text.rlike(whole)
 
 
 def _places(words: Column, phrase: str) -> Column:
@@ -175,8 +184,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     plain = F.concat(F.lit(" "), F.regexp_replace(ascii_lower(text), f"[{_BETWEEN}]+", " "), F.lit(" "))
     seen = only(docs, "doc_id", "text").select(
-        "doc_id", F.regexp_count(text, F.lit(f"[^{_BETWEEN_RAW}]+")).cast("long").alias("n_words"),
-        F.when(text.rlike(_gate(rules)), let(plain, read)).alias("seen"))
+        "doc_id", F.regexp_count(text, F.lit(f"[^{_BETWEEN}]+")).cast("long").alias("n_words"),
+        F.when(_named(text, rules), let(plain, read)).alias("seen"))
     places = F.flatten(F.col("seen.base.at"))
     base_labels = F.coalesce(F.col("seen.base.label"), F.array().cast("array<string>"))
     labels = F.coalesce(F.col("seen.notices.label"), F.array().cast("array<string>"))

@@ -1,14 +1,15 @@
 """Near duplicates: groups of documents linked by the Jaccard similarity of their word shingles.
 
-Jaccard distance is a metric, and the join partitions its space by pivots.  The
-pivots are sets of one shingle.  A document is near to the pivots of the
-shingles it holds and as far as can be from all others, so every shingle is a
-region.  Documents within the join's distance of each other share nearly all of
-their shingles, hence also one among the first few in any common order.  That
-bounds the window: it is enough to put a document into the regions of its
-``n - t + 1`` rarest shingles, where ``t`` is the number that a linked document
-must share.  Rarity is estimated from the frequencies of words, so unrelated
-documents hardly ever meet in a region.
+The space of documents is cut into regions so that linked documents always have
+a region in common.  Unrelated texts are all about as far apart as can be, so
+regions around chosen documents wouldn't separate them.  The regions follow from
+the sets instead.  Linked sets of about ``n`` shingles differ in a few of them
+at most, say ``d``.  If the shingles are dealt into ``d + 1`` classes by hash, one
+class at least is the same in both sets.  So each class, with what a set has in
+it, is a region.  Sets are dealt with others of about their size, and also with
+the next smaller ones, as links reach across that border.  In small sets classes
+would often be empty; there the regions are the sets' first shingles in a common
+order, as many as a linked set can't all lack.
 
 Regions that have a document in common are joined together.  A group of regions
 that is too large for a task is cut again, into blocks, and every pair of its
@@ -30,7 +31,7 @@ from ..tables import read_table
 from .columns import only
 from .components import connected_components
 
-WORD_BUCKETS = 1 << 18
+SMALL_SET = 64
 BLOCK_DOCS = 64
 _COLUMNS = 1 << 14
 
@@ -46,56 +47,62 @@ def _spread(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(27)
 
 
-def shingles(words: np.ndarray, size: int, weight: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-    """Distinct hashes of the runs of ``size`` words, and for each the sum of its words' weights.
-
-    Fewer words make one run.  No words make none.
-    """
+def shingles(words: np.ndarray, size: int) -> np.ndarray:
+    """Distinct hashes of the runs of ``size`` words. Fewer words make one run, no words make none."""
     size = min(size, len(words))
     if not size:
-        return np.empty(0, np.int64), None if weight is None else np.empty(0)
+        return np.empty(0, np.int64)
     n = len(words) - size + 1
     mixed = np.full(n, size, np.uint64)
     for i in range(size):
         mixed = _spread(mixed * np.uint64(0x9E3779B97F4A7C15) + words[i:i + n])
-    found, first = np.unique(mixed.view(np.int64), return_index=True)
-    if weight is None:
-        return found, None
-    return found, sum(weight[i:i + n] for i in range(size))[first]
+    return np.unique(mixed.view(np.int64))
 
 
-def word_rarity(texts: DataFrame) -> np.ndarray:
-    """Logarithm of how often words occur in all texts, by hash bucket."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(WORD_BUCKETS, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                total += 0 if text is None else np.bincount(
-                    (word_hashes(text) % np.uint64(WORD_BUCKETS)).astype(np.int64), minlength=WORD_BUCKETS)
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"bucket": seen, "n": total[seen]})
+def size_borders(percent: int) -> np.ndarray:
+    """Ascending set sizes, so that linked sets lie between the same two of them or in neighbouring gaps."""
+    borders = [1]
+    while borders[-1] < 1 << 31:
+        borders.append(borders[-1] * 100 // percent + 1)
+    return np.array(borders, np.int64)
 
-    counts = (texts.select("text").mapInPandas(count, "bucket bigint, n bigint")
-              .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())  # at most WORD_BUCKETS rows
-    rarity = np.zeros(WORD_BUCKETS, np.float64)
-    rarity[counts["bucket"]] = np.log1p(counts["n"])
-    return rarity
+
+def regions(held: np.ndarray, percent: int, borders: np.ndarray) -> np.ndarray:
+    """Hashes of the regions of a set. Linked sets share one.
+
+    For sets of more than ``SMALL_SET`` shingles, empty classes are left out.
+    Linked sets could then miss each other only if all their differences fell
+    into different classes and filled all others, which is far less likely than
+    a collision of hashes.
+    """
+    n, found = len(held), []
+    if 0 < n <= SMALL_SET * 100 // percent:
+        found.append(held[:n + (-percent * n // 100) + 1])
+    if n >= SMALL_SET:
+        hashed = _spread(held.view(np.uint64))
+        own = int(np.searchsorted(borders, n, side="right"))
+        for gap in (own, own - 1):
+            most = int(borders[gap] + borders[gap + 1] - 2) * (100 - percent) // (100 + percent)
+            part = hashed % np.uint64(most + 1)
+            order = np.argsort(part, kind="stable")
+            part = part[order]
+            first = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+            inside = np.add.reduceat(_spread(hashed[order] + np.uint64(1)), first)
+            found.append(_spread(_spread(inside + part[first]) + np.uint64(gap)).view(np.int64))
+    return np.concatenate(found) if found else held
 
 
 def _described(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Each document's number of shingles, two hashes of its set, and the regions it belongs to."""
-    rarity = word_rarity(texts)
+    """Each document's number of shingles, two hashes of its set, and its regions."""
+    borders = size_borders(percent)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                words = word_hashes(text)
-                found, common = shingles(words, size, rarity[(words % np.uint64(WORD_BUCKETS)).astype(np.int64)])
-                window = len(found) + (-percent * len(found) // 100) + 1 if len(found) else 0
-                hashed = _spread(found.view(np.uint64))
-                rows.append((len(found), int(found.sum()), int(hashed.sum().view(np.int64)),
-                             found[np.lexsort((found, common))[:window]]))
+                held = shingles(word_hashes(text), size)
+                mix = _spread(held.view(np.uint64)).sum().astype(np.uint64).view(np.int64)
+                rows.append((len(held), int(held.sum()), int(mix), regions(held, percent, borders)))
             yield pd.DataFrame({"doc_id": batch["doc_id"]}).join(
                 pd.DataFrame(rows, columns=["n", "sum", "mix", "regions"]))
 
@@ -152,7 +159,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
 
     def reshingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch["held"] = [shingles(word_hashes(t), size)[0] for t in batch["text"]]
+            batch["held"] = [shingles(word_hashes(t), size) for t in batch["text"]]
             yield batch.drop(columns="text")
 
     members = (texts.join(groups.join(blocks, "joined"), "doc_id")

@@ -33,12 +33,14 @@ LEAST_TOKENS, LONG_TOKENS = 3, 8
 SHORT_DOCS, LONG_DOCS = 5, 2
 
 VARIABLE = "<*>"
-_WITH_DIGIT = rf"(?<![^{SPACE}])[^0-9{SPACE}]*+[0-9][^{SPACE}]*+"
+_WITH_DIGIT = rf"(?<![^{SPACE}])[^0123456789{SPACE}]*+[0-9][^{SPACE}]*+"
+_SKETCH_WORDS = 1 << 14
 
 
 def _tokens(line: Column) -> Column:
     """Tokens of a line, with those that hold a digit made variable."""
-    return F.regexp_extract_all(F.regexp_replace(line, _WITH_DIGIT, VARIABLE), F.lit(WORD), F.lit(0))
+    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, _WITH_DIGIT, VARIABLE)).otherwise(line)
+    return F.regexp_extract_all(masked, F.lit(WORD), F.lit(0))
 
 
 def _key(tokens: Column) -> Column:
@@ -60,6 +62,25 @@ def _lines(docs: DataFrame) -> DataFrame:
         .select("doc_id", "key.*"))
 
 
+def _maybe_in(ids: DataFrame, value: Column) -> Column:
+    """A test that every one of ``ids`` passes, and few others while these are few.
+
+    It looks a bit up in a table of fixed size, so that most documents can be
+    left out before they are read and shuffled.
+    """
+    hashed = F.xxhash64(F.col(ids.columns[0]))
+    bits = (ids.select(F.pmod(hashed, F.lit(_SKETCH_WORDS)).alias("word"),
+                       F.pmod(F.shiftright(hashed, 32), F.lit(63)).alias("bit"))
+            .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, cast(bit AS int))")).alias("bits")).collect())
+    table = [0] * _SKETCH_WORDS
+    for row in bits:  # at most one row per word of the table
+        table[row["word"]] = row["bits"]
+    words = F.split(F.lit(",".join(map(str, table))), ",").cast("array<bigint>")
+    sought = F.xxhash64(value)
+    return F.getbit(F.get(words, F.pmod(sought, F.lit(_SKETCH_WORDS)).cast("int")),
+                    F.pmod(F.shiftright(sought, 32), F.lit(63)).cast("int")) == 1
+
+
 def _leaf_templates(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """Lines that belong to their leaf's template: ``leaf`` and ``line``.
 
@@ -73,7 +94,8 @@ def _leaf_templates(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         F.xxhash64(t).alias("line"),
         F.transform(F.slice(t, F.lit(LEADING_TOKENS + 1), F.greatest(F.size(t), F.lit(1))),
                     lambda w: F.xxhash64(w)).alias("rest"))))
-    held = (docs.select("doc_id", F.explode(F.array_distinct(F.filter(
+    held = (docs.where(_maybe_in(met.select("first_doc"), F.col("doc_id")))
+            .select("doc_id", F.explode(F.array_distinct(F.filter(
         behind, lambda b: F.size(b["rest"]) >= LEAST_COMPARED))).alias("held"))
         .select(F.col("doc_id").alias("first_doc"), "held.*"))
     rest = met.join(held, ["first_doc", "line"]).select("leaf", "line", "rest")
@@ -119,14 +141,19 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     lose every line stay with an empty text.  Rows that repeat an id count as one
     document, so they don't make a line recurrent.
     """
-    found = recurring_lines(spark, docs).withColumnRenamed("doc_id", "_id").withColumnRenamed("drop", "_drop")
+    path = fresh_dir(spark, "recurring-lines")
+    recurring_lines(spark, docs).select(F.col("doc_id").alias("_id"), F.col("drop").alias("_drop")).write.parquet(path)
+    found = spark.read.parquet(path)
+    touched = F.coalesce(_maybe_in(found.select("_id"), docs["doc_id"]), F.lit(False))
     lines = F.split("text", "\n", -1)
     rest = F.filter(lines, lambda x: ~F.array_contains(F.col("_drop"), F.xxhash64(_tokens(x))))
-    joined = docs.join(found, docs["doc_id"] == found["_id"], "left").withColumn(
+    # Only documents that may lose lines are shuffled.
+    joined = docs.where(touched).join(found, F.col("doc_id") == F.col("_id"), "left").drop("_id").unionByName(
+        docs.where(~touched).withColumn("_drop", F.lit(None).cast("array<bigint>"))).withColumn(
         "_rest", F.when(F.col("_drop").isNotNull(), rest))
     dropped = F.coalesce(F.size(lines) - F.size("_rest"), F.lit(0))
     text = F.coalesce(F.array_join("_rest", "\n"), F.col("text"))
-    return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns],
+    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns],
                          dropped.alias("lines_dropped"))
 
 

@@ -169,7 +169,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, DataFr
     targets_path = fresh_dir(spark, "mix-targets")
     source_targets(sizes).write.parquet(targets_path)
     sources = spark.read.parquet(targets_path)
-    mix = (_slots(sources).join(_pieces(_placed(sizes, sources)), ["source_no", "block"])
+    # Slots come out of few rows, so their number can't be judged by the size of those; never broadcast them.
+    mix = (_slots(sources).hint("merge").join(_pieces(_placed(sizes, sources)), ["source_no", "block"])
            .withColumn("words", F.least("words", F.col("limit") - F.col("at")))
            .where(F.col("words") > 0)
            .select("shard", "slot", "source_no", "round", "doc_id", "copy", "start", "words"))

@@ -18,14 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from .columns import let, only
+from .columns import ascii_except, let, only
 
 GRAM_WORDS = 5
 WINDOW_GRAMS = 16
 
 # Scripts without spaces between words; each such character is a word of its own.
-_IDEOGRAPHS = r"⺀-꓏가-힯豈-﫿\x{20000}-\x{3FFFF}"
-_WORD = rf"[{_IDEOGRAPHS}]|[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F{_IDEOGRAPHS}]+"
+_IDEOGRAPHS = r"⺀-꓏가-힯豈-﫿\x{20000}-\x{3FFFF}"
+_WORD = f"[^{ascii_except('')}]+"
+_WORD_OR_IDEOGRAPH = f"[{_IDEOGRAPHS}]|[^{ascii_except('')}{_IDEOGRAPHS}]+"
+_ANY_IDEOGRAPH = r"[\x{2E80}-\x{3FFFF}]"  # one range, as every text is searched for it
 
 # A kept gram is one long: 35 bits of hash above 28 bits that fall as the position grows.
 _POSITION_BITS = 28
@@ -56,8 +58,12 @@ def kept_grams(text: Column, k: int = GRAM_WORDS, window: int = WINDOW_GRAMS) ->
         return F.array_distinct(F.transform(
             F.sequence(F.lit(0), last), lambda i: F.array_min(F.slice(codes, i + 1, window))))
 
-    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), F.lit(0))
-    return let(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: F.when(
+    def words(lowered: Column) -> Column:
+        return F.when(lowered.rlike(_ANY_IDEOGRAPH), F.regexp_extract_all(lowered, F.lit(_WORD_OR_IDEOGRAPH), F.lit(0))
+                      ).otherwise(F.regexp_extract_all(lowered, F.lit(_WORD), F.lit(0)))
+
+    hashed = F.transform(let(F.lower(F.coalesce(text, F.lit(""))), words), lambda w: F.xxhash64(w))
+    return let(hashed, lambda hashes: F.when(
         F.size(hashes) == 0, F.array().cast("array<bigint>")).otherwise(let(grams(hashes), winnow)))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_dir
 from ..tables import read_table
-from .columns import let, only
+from .columns import ascii_except, let, only
 
 FIT_ROWS = 20_000
 FEATURES = 1 << 17
@@ -56,7 +56,7 @@ PATTERNS = {
 SUGGESTED_LISTS, SUGGESTED_WORDS = 4, 1_000
 _LEAST_DOCS, _LEAST_SHARE = 10, 0.6
 
-_SPLIT = r"[\x00-\x26\x28-\x40\x5B-\x60\x7B-\x7F]+"
+_SPLIT = f"[{ascii_except(chr(39))}]+"
 
 
 def _terms(text: Column) -> Column:

@@ -28,7 +28,7 @@ def run_ingest(spark: SparkSession, source: str, out_dir: str) -> dict[str, int]
     stats = raw.agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col("subject").isNull()).alias("quarantined"),
-        F.count_distinct(R.order_key(F.col("order_id"))).alias("orders")).first()
+        F.count_distinct(F.when(F.col("subject").isNotNull(), R.order_key(F.col("order_id")))).alias("orders")).first()
     counts = {"rows_read": stats["rows_read"], "quarantined": stats["quarantined"],
               "superseded": stats["rows_read"] - stats["quarantined"] - stats["orders"]}
     spark.createDataFrame([(k, v) for k, v in counts.items()], "count string, n bigint") \

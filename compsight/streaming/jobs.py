@@ -25,10 +25,9 @@ from ..tables import APPRAISAL_SCHEMA, FEEDBACK_SCHEMA, VOTE_SCHEMA
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """New Parquet files of one table in ``folder`` (``<name>.parquet`` or files under it) as a stream."""
+    """New Parquet files of the table ``<name>.parquet``, a file or a folder of part files, as a stream."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", f"{name}*.parquet").option("recursiveFileLookup", "true")
-            .parquet(folder))
+            .parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
 def run_reducing_stream(stream: DataFrame, reduce_batch, out_dir: str, checkpoint: str) -> None:

@@ -34,14 +34,14 @@ def _move_in(src: str, dest_folder: str, name: str) -> None:
 def test_appraisal_stream_survives_restart(spark, small_folder):
     work = tempfile.mkdtemp(prefix="stream-test-", dir="/tmp")
     staging, source, out = (os.path.join(work, d) for d in ("staging", "source", "out"))
-    os.makedirs(source)
+    os.makedirs(f"{source}/appraisals.parquet")
     raw = spark.read.parquet(f"{small_folder}/appraisals.parquet")
     parts = _land(spark, raw, staging, "appraisals", 5, seed=7)
     for i, p in enumerate(parts[:2]):
-        _move_in(p, source, f"appraisals-{i:02d}.parquet")
+        _move_in(p, f"{source}/appraisals.parquet", f"appraisals-{i:02d}.parquet")
     S.run_appraisal_ingest(spark, source, out)            # first run sees two files, then stops
     for i, p in enumerate(parts[2:], start=2):
-        _move_in(p, source, f"appraisals-{i:02d}.parquet")
+        _move_in(p, f"{source}/appraisals.parquet", f"appraisals-{i:02d}.parquet")
     result = S.run_appraisal_ingest(spark, source, out)   # restart from the checkpoint
     assert_same(result, small_folder, ingest.INGEST_APPRAISALS_SQL)
     again = S.run_appraisal_ingest(spark, source, out)    # nothing new: result unchanged
@@ -51,9 +51,9 @@ def test_appraisal_stream_survives_restart(spark, small_folder):
 def test_feedback_stream_in_any_order(spark, small_folder):
     work = tempfile.mkdtemp(prefix="stream-test-", dir="/tmp")
     staging, source, out = (os.path.join(work, d) for d in ("staging", "source", "out"))
-    os.makedirs(source)
+    os.makedirs(f"{source}/feedback_log.parquet")
     log = spark.read.parquet(f"{small_folder}/feedback_log.parquet")
     for i, p in enumerate(_land(spark, log, staging, "feedback_log", 4, seed=3)):
-        _move_in(p, source, f"feedback_log-{3 - i:02d}.parquet")
+        _move_in(p, f"{source}/feedback_log.parquet", f"feedback_log-{3 - i:02d}.parquet")
     result = S.run_feedback_merge(spark, source, out)
     assert spark_rows(result) == spark_rows(FB.feedback_upsert(log))

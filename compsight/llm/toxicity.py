@@ -54,6 +54,8 @@ PATTERNS = {
 }
 # Words that reviewers' labels suggest are dealt into this many further lists.
 SUGGESTED_LISTS, SUGGESTED_WORDS = 4, 1_000
+# The sample is small. With so few tasks gradients go straight to the driver instead of over a shuffle.
+_FIT_TASKS = 4
 _LEAST_DOCS, _LEAST_SHARE = 10, 0.6
 
 _SPLIT = f"[{ascii_except(chr(39))}]+"
@@ -164,7 +166,8 @@ def learn_toxicity(spark: SparkSession, labelled: DataFrame) -> PipelineModel |
                               F.struct(F.lit(0.0).alias("label"), (1 - F.col("belief")).alias("weight"))))
     features = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
     rows = (features.transform(texts.where(chosen).join(believed, "doc_id").withColumn("terms", _terms(F.col("text"))))
-            .select("features", sides.alias("side")).select("features", "side.*").where("weight > 0.001"))
+            .select("features", sides.alias("side")).select("features", "side.*").where("weight > 0.001")
+            .coalesce(_FIT_TASKS))
     fitted = LogisticRegression(weightCol="weight", maxIter=60, regParam=3e-4, elasticNetParam=1.0,
                                 standardization=False).fit(rows)
     return PipelineModel([features, fitted])

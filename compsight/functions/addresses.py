@@ -17,24 +17,22 @@ from pyspark.sql import functions as F
 
 from .text import strip
 
-# Whole street words and their short forms, applied in this order.
-STREET_WORDS = (("street", "st"), ("road", "rd"), ("avenue", "ave"), ("drive", "dr"))
-# Whole words deleted from match keys.
-UNIT_WORDS = ("unit", "suite", "apt")
+# Whole words of match keys and what they become.
+MATCH_KEY_WORDS = {"street": "st", "road": "rd", "avenue": "ave", "drive": "dr", "unit": "", "suite": "", "apt": ""}
 # Substring replacements of the cache-check key, applied in this order.
 CHECK_KEY_REPLACEMENTS = (("drive", "dr"), ("road", "rd"), ("street", "st"), ("avenue", "ave"))
 
 
 def match_key(address: Column) -> Column:
-    """Key that identifies one property across spellings."""
-    t = strip(F.lower(address))
-    for long, short in STREET_WORDS:
-        t = F.regexp_replace(t, rf"(?U)\b({long}|{short}\.?)\b", short)
-    t = F.regexp_replace(t, r"(?U)\b(" + "|".join(UNIT_WORDS) + r")\b", "")
-    t = F.translate(t, "-", " ")
-    t = F.translate(t, ",.", "")
-    t = F.regexp_replace(t, r"(?U)\s+", " ")
-    return strip(t)
+    """Key that identifies one property across spellings.
+
+    Street words are shortened and unit words deleted.  Hyphens then separate
+    words, while commas and dots vanish.
+    """
+    key = F.lower(address)
+    for word, short in MATCH_KEY_WORDS.items():
+        key = F.regexp_replace(key, rf"(?U)\b{word}\b", short)
+    return strip(F.regexp_replace(F.translate(key, "-,.", " "), r"(?U)\s+", " "))
 
 
 def write_key(address: Column) -> Column:

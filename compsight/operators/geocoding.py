@@ -126,13 +126,16 @@ def standardize_addresses(addresses: DataFrame, provinces: DataFrame) -> DataFra
     head = r"^((?:unit\s+\d+\s*-\s*)?\d+(?:-\d+)?)\s+"
     split_eng = head + rf"(.*?\b(?:{eng})\b\.?)\s+([^,]+)$"
     split_fr = head + rf"((?:{fr})\s+\S+)\s+([^,]+)$"
+    only_fr = head + rf"(?:{fr})\s+\S+$"  # "avenue" comes first in French and last in English
     has_comma = F.col("rest").contains(",")
     street_comma = F.substring_index("rest", ",", 1)
     town_comma = strip(F.element_at(F.split("rest", ","), 2))
     street_nocomma = (F.when(F.col("rest").rlike(split_fr), F.regexp_replace("rest", split_fr, "$1 $2"))
+                      .when(F.col("rest").rlike(only_fr), F.col("rest"))
                       .when(F.col("rest").rlike(split_eng), F.regexp_replace("rest", split_eng, "$1 $2"))
                       .otherwise(F.col("rest")))
     town_nocomma = (F.when(F.col("rest").rlike(split_fr), F.regexp_extract("rest", split_fr, 3))
+                    .when(F.col("rest").rlike(only_fr), F.lit(None))
                     .when(F.col("rest").rlike(split_eng), F.regexp_extract("rest", split_eng, 3)))
     street_full = F.when(has_comma, street_comma).otherwise(street_nocomma)
     town = F.when(has_comma, town_comma).otherwise(town_nocomma)

@@ -1,9 +1,8 @@
 """Subject-candidate pairs and the features the ranker uses.
 
-Pairs come from the current appraisals, which are hash-partitioned by
-``order_id``; both sides of the subject join derive from that one
-partitioning, so the join adds no shuffle.  Every feature is a column
-expression.  Differences are always subject minus candidate.
+An appraisal holds its subject and its candidates, so pairs come from
+unfolding its candidates beside the subject, without a join.  Every feature is
+a column expression.  Differences are always subject minus candidate.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import whole_days_between
 from ..functions.geodesic import geodesic_km
 from ..functions.text import nz
+from .records import flatten_records
 
 RECENT_DAYS = 90
 NEIGHBOURHOOD_KM = 1.0
@@ -38,21 +38,27 @@ ABS_NAMES = {
     "bath_score_diff": "abs_bath_score_diff", "full_baths_diff": "abs_full_bath_diff",
     "half_baths_diff": "abs_half_bath_diff",
 }
-# The 20 model features, in model order.
+# The 20 features as columns of the feature tables.
 FEATURES = (list(DIFFERENCES) + [ABS_NAMES[d] for d in DIFFERENCES]
             + ["same_property_type", "sold_recently"])
+# The same features in the model's order, in which explanations name them.
+_MODEL_DIFFERENCES = ["bath_score_diff", "full_baths_diff", "half_baths_diff", "room_count_diff", "bedrooms_diff",
+                      "effective_age_diff", "subject_age_diff", "lot_size_sf_diff", "gla_diff"]
+MODEL_FEATURES = (_MODEL_DIFFERENCES + [ABS_NAMES[d] for d in _MODEL_DIFFERENCES]
+                  + ["same_property_type", "sold_recently"])
 
 
-def subject_candidate_pairs(records: DataFrame, subject_columns: list[str]) -> DataFrame:
-    """Join each comp and listing record to its appraisal's subject.
+def subject_candidate_pairs(subjects: DataFrame, subject_columns: list[str]) -> DataFrame:
+    """The raw record of each comp and listing, beside its appraisal's subject.
 
-    ``subject_columns`` are carried from the subject record with an ``s_``
-    prefix; candidate columns keep their names.
+    ``subjects`` are subject records that still hold their appraisal's
+    ``comps`` and ``properties``.  Of the subject, ``subject_columns`` stay, with
+    an ``s_`` prefix.
     """
-    subj = records.filter(F.col("role") == "subject").select(
-        "order_id", *[F.col(c).alias(f"s_{c}") for c in subject_columns])
-    cand = records.filter(F.col("role") != "subject")
-    return cand.join(subj, "order_id", "inner")
+    beside = [f"s_{c}" for c in subject_columns]
+    appraisals = subjects.select("order_id", "received_at", "comps", "properties", *[
+        F.col(c).alias(name) for c, name in zip(subject_columns, beside, strict=True)])
+    return flatten_records(appraisals, ("comp", "listing"), tuple(beside))
 
 
 def sold_recently(s_date: Column, c_date: Column, days: int = RECENT_DAYS) -> tuple[Column, Column]:

@@ -24,12 +24,19 @@ def property_type_lookup(records: DataFrame) -> DataFrame:
     return df.withColumns({"matched": matched, "type": t})
 
 
-def canonical_property_type(records: DataFrame) -> DataFrame:
-    """Add ``type_norm``, ``matched``, alias ``type`` and the canonical ``property_type``."""
+def similar_types(records: DataFrame) -> DataFrame:
+    """The most similar canonical type (``fuzzy_type``) of each distinct ``type_norm`` that no alias covers."""
+    return (property_type_lookup(records).filter(~F.col("matched")).select("type_norm").distinct()
+            .withColumn("fuzzy_type", fuzzy_canonical_type(F.col("type_norm"))))
+
+
+def canonical_property_type(records: DataFrame, similar: DataFrame | None = None) -> DataFrame:
+    """Add ``type_norm``, ``matched``, alias ``type`` and the canonical ``property_type``.
+
+    ``similar`` comes from :func:`similar_types` of these records or more, by default of these.
+    """
     df = property_type_lookup(records)
-    vocab = (df.filter(~F.col("matched")).select("type_norm").distinct()
-             .withColumn("fuzzy_type", fuzzy_canonical_type(F.col("type_norm"))))
-    joined = join_small(df, vocab, "type_norm", "left")
+    joined = join_small(df, similar_types(records) if similar is None else similar, "type_norm", "left")
     return joined.withColumn(
         "property_type", F.when(F.col("matched"), F.col("type")).otherwise(F.col("fuzzy_type"))
     ).drop("fuzzy_type")

@@ -10,7 +10,8 @@ from ..operators import records as R
 from ..operators.cleaning import with_clean_values
 from ..operators.geocoding import attach_coordinates, town_lookup
 from ..operators.joins import join_small
-from ..operators.property_types import canonical_property_type, property_type_lookup
+from ..operators.pairs import subject_candidate_pairs
+from ..operators.property_types import canonical_property_type, property_type_lookup, similar_types
 from ..tables import read_table
 
 SUBJECT_ATTRIBUTES = ["address", "date", "age", "effective_age", "gla", "lot_size_sf", "rooms",
@@ -25,12 +26,19 @@ def current(spark: SparkSession, folder: str) -> DataFrame:
 def cleaned_records(spark: SparkSession, folder: str, coordinates: bool = False,
                     canonical: bool = False, towns: bool = False,
                     cache: DataFrame | None = None) -> DataFrame:
-    """Cleaned records with alias types, and optionally canonical types,
-    cached coordinates (from ``cache``, by default the folder's geocode
-    cache) and gazetteer towns."""
-    recs = with_clean_values(R.flatten_records(current(spark, folder)))
-    if canonical:
-        recs = canonical_property_type(recs)
+    """All cleaned records; the options are those of :func:`enriched`."""
+    recs = R.flatten_records(current(spark, folder))
+    return enriched(spark, folder, recs, coordinates, similar_types(recs) if canonical else None, towns, cache)
+
+
+def enriched(spark: SparkSession, folder: str, records: DataFrame, coordinates: bool = False,
+             similar: DataFrame | None = None, towns: bool = False, cache: DataFrame | None = None) -> DataFrame:
+    """Clean raw records and add alias types, and optionally canonical types
+    (by ``similar`` types), cached coordinates (from ``cache``, by default the
+    folder's geocode cache) and gazetteer towns."""
+    recs = with_clean_values(records)
+    if similar is not None:
+        recs = canonical_property_type(recs, similar)
     else:
         recs = property_type_lookup(recs).withColumn("property_type", F.col("type"))
     if coordinates:
@@ -48,10 +56,16 @@ def cleaned_records(spark: SparkSession, folder: str, coordinates: bool = False,
     return recs
 
 
-def pairs(spark: SparkSession, folder: str, **options) -> DataFrame:
-    from ..operators.pairs import subject_candidate_pairs
-    recs = cleaned_records(spark, folder, **options)
-    return subject_candidate_pairs(recs, SUBJECT_ATTRIBUTES)
+def pairs(spark: SparkSession, folder: str, coordinates: bool = False, canonical: bool = False,
+          towns: bool = False, cache: DataFrame | None = None) -> DataFrame:
+    """Cleaned candidates beside their cleaned subject.
+
+    Subjects are cleaned once per appraisal, before its candidates unfold.
+    """
+    cur = current(spark, folder)
+    options = (coordinates, similar_types(R.flatten_records(cur)) if canonical else None, towns, cache)
+    subjects = enriched(spark, folder, R.flatten_records(cur, ("subject",), ("comps", "properties")), *options)
+    return enriched(spark, folder, subject_candidate_pairs(subjects, SUBJECT_ATTRIBUTES), *options)
 
 
 __all__ = ["current", "cleaned_records", "pairs", "join_small", "read_table"]

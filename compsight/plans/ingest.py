@@ -67,11 +67,12 @@ def resubmitted_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders received more than once, with version counts and arrival range."""
     raw = read_table(spark, folder, "appraisals").filter(F.col("order_id").isNotNull())
     # A version is identified by its arrival time and two independent content
-    # hashes (96 bits), so only keys, not whole appraisals, are shuffled.
+    # hashes (96 bits), so only keys, not whole appraisals, are shuffled.  Hashes
+    # of columns skip NULLs, so the content is hashed as text that shows them.
+    content = F.to_json(F.struct("subject", "comps", "properties"), {"ignoreNullFields": "false"})
     per_version = raw.groupBy(
-        "order_id", "received_at",
-        F.xxhash64("subject", "comps", "properties").alias("h1"),
-        F.hash("subject", "comps", "properties").alias("h2")).agg(F.count(F.lit(1)).alias("n"))
+        "order_id", "received_at", F.xxhash64(content).alias("h1"), F.hash(content).alias("h2")).agg(
+        F.count(F.lit(1)).alias("n"))
     out = per_version.groupBy("order_id").agg(
         F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"),
         F.min("received_at").cast("timestamp").alias("first_received"),

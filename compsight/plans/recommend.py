@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from ..operators import feedback as FB
 from ..operators.attributions import shapley_values
 from ..operators.labels import TRAINING_COLUMNS
-from ..operators.pairs import FEATURES
+from ..operators.pairs import MODEL_FEATURES
 from ..operators.ranking import PairwiseRanker, RankerModel, RankerParams
 from ..session import fresh_dir
-from ..tables import FEEDBACK_SCHEMA, read_table
+from ..tables import FEEDBACK_SCHEMA, read_table, table_version
 from .features import candidate_attributes
 from .training import training_rows
 
@@ -32,13 +32,16 @@ ATTRIBUTE_COLUMNS = [
     "candidate_gla", "candidate_lot_size_sf", "candidate_property_type", "candidate_close_price"]
 KEY_COLUMNS = ["order_id", "match_key", "role_order", "pos"]
 
-# Written tables and stored models of this application, by (application, dataset, variant).
+# Written tables and stored models of this application, by dataset, variant and version of the input files.
 _TABLES: dict[tuple, str] = {}
 _MODELS: dict[tuple, str] = {}
+_LABEL_INPUTS = ("appraisals", "feedback_log", "geocode_cache")
+_OTHER_INPUTS = ("review_votes", "explanation_responses", "gazetteer", "provinces")
 
 
 def _key(spark: SparkSession, folder: str, variant: str, *extra) -> tuple:
-    return (spark.sparkContext.applicationId, folder, variant, *extra)
+    inputs = _LABEL_INPUTS if variant == "current" else _LABEL_INPUTS + _OTHER_INPUTS
+    return (spark.sparkContext.applicationId, folder, variant, table_version(spark, folder, *inputs), *extra)
 
 
 def build_candidates(spark: SparkSession, folder: str, log: DataFrame | None,
@@ -80,7 +83,7 @@ def stored_model(spark: SparkSession, folder: str, variant: str = "current",
     key = _model_key(spark, folder, variant, params)
     if key not in _MODELS:
         cands = candidates if candidates is not None else stored_candidates(spark, folder, variant)
-        model = PairwiseRanker(FEATURES, params=params or RankerParams()).fit(cands)
+        model = PairwiseRanker(MODEL_FEATURES, params=params or RankerParams()).fit(cands)
         out = fresh_dir(spark, f"ranker-{variant}")
         model.save(spark, out)
         _MODELS[key] = out
@@ -115,7 +118,7 @@ def model_table_io(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_dir(spark, "ranker-copy")
     model.save(spark, out)
     loaded = RankerModel.load(spark, out)
-    cands = stored_candidates(spark, folder).select(*KEY_COLUMNS, *FEATURES)
+    cands = stored_candidates(spark, folder).select(*KEY_COLUMNS, *MODEL_FEATURES)
     both = loaded.transform(model.transform(cands), output="reloaded_score")
     return both.select("order_id", "match_key", "score", "reloaded_score",
                        (F.col("score") == F.col("reloaded_score")).alias("same_score"))
@@ -177,7 +180,7 @@ def cross_validate(spark: SparkSession, folder: str, n_folds: int = 3, seed: int
     """
     cands = stored_candidates(spark, folder).withColumn(
         "fold", F.pmod(F.xxhash64(F.lit(seed), F.col("order_id")), F.lit(n_folds)).cast("int"))
-    models = PairwiseRanker(FEATURES, params=params or RankerParams()).fit_folds(cands, "fold", n_folds)
+    models = PairwiseRanker(MODEL_FEATURES, params=params or RankerParams()).fit_folds(cands, "fold", n_folds)
     results = None
     for f, model in enumerate(models):
         held = rank_by_score(model.transform(cands.filter(F.col("fold") == f)))

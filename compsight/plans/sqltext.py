@@ -112,13 +112,11 @@ def parse_price(raw: str) -> str:
 
 
 def match_key(address: str) -> str:
-    t = strip(f"lower({address})")
-    for long, short in (("street", "st"), ("road", "rd"), ("avenue", "ave"), ("drive", "dr")):
-        t = f"regexp_replace({t}, '\\b({long}|{short}\\.?)\\b', '{short}', 'g')"
-    t = f"regexp_replace({t}, '\\b(unit|suite|apt)\\b', '', 'g')"
-    t = f"replace(replace(replace({t}, '-', ' '), ',', ''), '.', '')"
-    t = f"regexp_replace({t}, '\\s+', ' ', 'g')"
-    return strip(t)
+    key = f"lower({address})"
+    for word, short in (("street", "st"), ("road", "rd"), ("avenue", "ave"), ("drive", "dr"),
+                        ("unit", ""), ("suite", ""), ("apt", "")):
+        key = f"regexp_replace({key}, '\\b{word}\\b', '{short}', 'g')"
+    return strip(f"regexp_replace(translate({key}, '-,.', ' '), '\\s+', ' ', 'g')")
 
 
 def write_key(address: str) -> str:

@@ -36,9 +36,18 @@ def write_appraisal_documents(current: DataFrame, folder: str, per_document: int
     docs.write.mode("overwrite").json(folder)
 
 
-def read_appraisal_documents(spark: SparkSession, folder: str, one_per_line: bool = False) -> DataFrame:
-    """Read wrapped documents (or one appraisal per line) into appraisal rows."""
-    if one_per_line:
-        return spark.read.schema(APPRAISAL_DOC_ITEM).json(folder)
-    docs = spark.read.schema(APPRAISAL_DOC_SCHEMA).json(folder)
-    return docs.select(F.inline("appraisals"))
+def read_appraisal_documents(spark: SparkSession, folder: str, layout: str = "document_per_line") -> DataFrame:
+    """Read appraisal documents into appraisal rows.
+
+    ``layout`` says how the files are laid out: ``document_per_line`` as
+    written by :func:`write_appraisal_documents`, ``document_per_file`` for
+    documents that span lines, such as indented exports, or
+    ``appraisal_per_line`` without a wrapper.  Text that doesn't fit the layout
+    fails the job instead of reading as nothing.
+    """
+    if layout not in ("document_per_line", "document_per_file", "appraisal_per_line"):
+        raise ValueError(f"unknown layout: {layout}")
+    reader = spark.read.option("mode", "FAILFAST").option("multiLine", layout == "document_per_file")
+    if layout == "appraisal_per_line":
+        return reader.schema(APPRAISAL_DOC_ITEM).json(folder)
+    return reader.schema(APPRAISAL_DOC_SCHEMA).json(folder).select(F.inline("appraisals"))

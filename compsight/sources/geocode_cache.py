@@ -36,10 +36,14 @@ def write_cache_documents(cache: DataFrame, folder: str, per_document: int = 50_
      .write.mode("overwrite").text(folder))
 
 
-def read_cache_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows (address, lat, lon) of every document in ``folder``; failed entries are NULL."""
+def read_cache_documents(spark: SparkSession, folder: str, document_per_file: bool = False) -> DataFrame:
+    """Rows (address, lat, lon) of every document in ``folder``; failed entries are NULL.
+
+    Documents stand one per line, or one per file if they span lines, as
+    indented ones do.  Text that is no such document fails the job.
+    """
     if not path_exists(spark, folder):
         return spark.createDataFrame([], GEOCODE_CACHE_SCHEMA)
-    docs = spark.read.text(folder).filter(F.trim("value") != "")
-    parsed = docs.select(F.explode(F.from_json("value", CACHE_DOCUMENT)).alias("address", "c"))
+    docs = spark.read.text(folder, wholetext=document_per_file).filter(F.trim("value") != "")
+    parsed = docs.select(F.explode(F.from_json("value", CACHE_DOCUMENT, {"mode": "FAILFAST"})).alias("address", "c"))
     return parsed.select("address", F.col("c.lat").alias("lat"), F.col("c.lon").alias("lon"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S = T.StringType()
@@ -87,3 +90,14 @@ GAZETTEER_SCHEMA = T.StructType([
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def table_version(spark: SparkSession, folder: str, *names: str) -> int | None:
+    """A number that changes whenever a file of these tables is added, replaced or removed.
+
+    Reads no column, only the files' paths, sizes and times.
+    """
+    files = [read_table(spark, folder, n).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time") for n in names]
+    return reduce(DataFrame.union, files).distinct().agg(F.expr(
+        "bit_xor(xxhash64(file_path, file_size, file_modification_time))")).first()[0]

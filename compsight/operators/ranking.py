@@ -411,5 +411,5 @@ class PairwiseRanker:
 
 def linear_model_scores(df: DataFrame, weights: dict[str, float], output: str = "score") -> DataFrame:
     """Score with a linear model; a NULL feature contributes 0."""
-    total = sum(F.coalesce(F.col(f).cast("double"), F.lit(0.0)) * F.lit(float(w)) for f, w in weights.items())
+    total = sum((F.coalesce(F.col(f).cast("double"), F.lit(0.0)) * float(w) for f, w in weights.items()), F.lit(0.0))
     return df.withColumn(output, total)

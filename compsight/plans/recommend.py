@@ -15,14 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import feedback as FB
+from ..operators import pairs as P
 from ..operators.attributions import shapley_values
 from ..operators.labels import TRAINING_COLUMNS
 from ..operators.pairs import MODEL_FEATURES
-from ..operators.ranking import PairwiseRanker, RankerModel, RankerParams
+from ..operators.ranking import PairwiseRanker, RankerModel, RankerParams, linear_model_scores
 from ..session import fresh_dir
 from ..tables import FEEDBACK_SCHEMA, read_table, table_version
+from . import sqltext as q
 from .features import candidate_attributes
-from .training import training_rows
+from .training import labelled, training_rows
 
 TOP_K = 3
 ATTRIBUTE_COLUMNS = [
@@ -142,6 +144,43 @@ def top_k_comps(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
     return rank_candidates(spark, folder).filter(F.col("rank") <= k)
 
 
+def fixed_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The best candidates per order by the hand-set linear model in ``model_weights``.
+
+    Scores are exact and need no training, which makes them a yardstick for
+    rankings and for the reports built on them.
+    """
+    rows = labelled(spark, folder)
+    values = P.differences(rows) | {
+        "same_property_type": P.same_property_type(F.col("s_type"), F.col("type")),
+        "sold_recently": P.sold_recently(F.col("s_date"), F.col("date"))[1]}
+    table = read_table(spark, folder, "model_weights").where(F.col("feature").isin(*values))
+    weights = {r["feature"]: r["weight_x65536"] / 65536 for r in table.collect()}  # one row per feature
+    best = rank_by_score(linear_model_scores(rows.withColumns(values), weights)).where(F.col("rank") <= TOP_K)
+    return best.select("order_id", "rank", "match_key", F.col("address").alias("candidate_address"), "is_comp",
+                       F.col("price").alias("candidate_close_price"), "score")
+
+
+_WEIGHTED_SUM_SQL = " + ".join(
+    f"coalesce((SELECT any_value(weight_x65536) FROM model_weights WHERE feature = '{f}'), 0)"
+    f" * coalesce(CAST({f} AS DOUBLE), 0)" for f in MODEL_FEATURES)
+
+FIXED_MODEL_SCORES_SQL = f"""WITH {q.DEDUP_CTE},
+fb AS (SELECT orderID AS order_id, {q.match_key('candidate_address')} AS match_key,
+              arg_max(user_feedback, seq) AS verdict FROM feedback_log GROUP BY 1, 2),
+features AS (
+  SELECT l.order_id, l.match_key, role_order, pos, address, price,
+         CAST(CASE WHEN fb.verdict = 1 THEN 1 ELSE l.is_comp END AS INTEGER) AS is_comp, {q.differences_sql()},
+         CASE WHEN s_type <> '' THEN CAST(s_type IS NOT DISTINCT FROM type AS INTEGER) END AS same_property_type,
+         CAST(trunc((epoch(s_date) - epoch(date)) / 86400) <= 90 AS INTEGER) AS sold_recently
+  FROM labelled l LEFT JOIN fb ON fb.order_id = l.order_id AND fb.match_key = l.match_key
+  WHERE fb.verdict IS DISTINCT FROM 0),
+scored AS (SELECT *, ({_WEIGHTED_SUM_SQL}) / 65536 AS score FROM features),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY score DESC, role_order, pos) AS rank FROM scored)
+SELECT order_id, CAST(rank AS INTEGER) AS rank, match_key, address AS candidate_address, is_comp,
+       price AS candidate_close_price, score FROM ranked WHERE rank <= 3"""
+
+
 def precision_from_ranks(ranks: DataFrame, ks: tuple[int, ...] = (1, 3)) -> DataFrame:
     """Hits among each order's top k divided by k times the number of orders."""
     per_order = ranks.groupBy("order_id").agg(

@@ -12,7 +12,7 @@ import pytest
 from compsight.session import build_session
 
 TABLES = ["appraisals", "gazetteer", "geocode_cache", "address_worklist", "feedback_log",
-          "review_votes", "explanation_responses", "provinces"]
+          "review_votes", "explanation_responses", "provinces", "model_weights"]
 
 
 def data_root() -> str:

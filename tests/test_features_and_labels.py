@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compsight.plans import features, training
+from compsight.plans import features, recommend, training
 
 from .conftest import assert_same
 
@@ -25,6 +25,7 @@ JOBS = [
     (training.feedback_upsert, training.FEEDBACK_UPSERT_SQL),
     (training.latest_votes, training.LATEST_VOTES_SQL),
     (training.apply_feedback, training.APPLY_FEEDBACK_SQL),
+    (recommend.fixed_model_scores, recommend.FIXED_MODEL_SCORES_SQL),
 ]
 
 

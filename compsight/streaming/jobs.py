@@ -25,9 +25,12 @@ from ..tables import APPRAISAL_SCHEMA, FEEDBACK_SCHEMA, VOTE_SCHEMA
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """New Parquet files of the table ``<name>.parquet``, a file or a folder of part files, as a stream."""
+    """New Parquet files of the table ``<name>.parquet``, a file or a folder of part files, as a stream.
+
+    Streams take a plain path for a folder, so the path is written as a pattern that only this name matches.
+    """
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+            .parquet(f"{folder.rstrip('/')}/{name}.parque[t]"))
 
 
 def run_reducing_stream(stream: DataFrame, reduce_batch, out_dir: str, checkpoint: str) -> None:

@@ -33,7 +33,7 @@ PHRASES = {
 
 # label: (keyword, name in running text, identifier in tags).
 LICENSES = {
-    "0bsd": ("0bsd", "(?:0bsd|zero clause bsd)", "0bsd"),
+    "0bsd": ("bsd", "(?:0bsd|zero clause bsd)", "0bsd"),
     "afl-3": ("academic free", "academic free license(?: (?:version|v) ?3(?: 0)?)?", "afl 3 0"),
     "agpl-3": ("affero", "(?:gnu )?affero general public license(?: (?:version|v) ?3(?: 0)?)?", "agpl 3 0"),
     "all-rights-reserved": ("rights reserved", "all rights reserved", "all rights reserved"),

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -125,6 +126,29 @@ def test_license_notices(spark, docs):
     assert licenses.scan_licenses(docs).count() == docs.count()
 
 
+def spelled_out(pattern: str) -> set[str]:
+    """The texts that a licence pattern stands for. Character classes stay as they are."""
+    pattern = re.sub(r"\(\?(?:<=|=|!)(?:[^()]|\([^()]*\))*\)", "", pattern)
+    part = re.search(r"\(\?:([^()]*)\)(\??)", pattern) or re.search(r"(\[[^]]*\]|[^]])(\?)", pattern)
+    if not part:
+        return {pattern}
+    choices = part[1].split("|") + [""] * bool(part[2])
+    return set().union(*(spelled_out(pattern[:part.start()] + c + pattern[part.end():]) for c in choices))
+
+
+def test_every_license_pattern_contains_its_keyword():
+    for keyword, name, _ in licenses.LICENSES.values():
+        assert all(keyword in text for text in spelled_out(name)), name
+    for gate, pattern, *_ in licenses.signature_rules():
+        if gate in ("licen", "spdx license"):
+            assert all(gate in text for text in spelled_out(pattern)), pattern
+
+
+def test_licenses_are_found_by_their_long_names(spark):
+    texts = spark.createDataFrame([(1, "Licensed under the Zero-Clause BSD license.")], "doc_id bigint, text string")
+    assert licenses.scan_licenses(texts).first().labels == "0bsd"
+
+
 def test_near_duplicates_match_brute_force(spark, docs):
     got = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(spark, docs).collect()}
     assert got == {i: 0 if i < 3 else i for i in [*range(10), 20]}

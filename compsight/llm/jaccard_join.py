@@ -103,10 +103,12 @@ def _described(texts: DataFrame, size: int, percent: int) -> DataFrame:
                 held = shingles(word_hashes(text), size)
                 mix = _spread(held.view(np.uint64)).sum().astype(np.uint64).view(np.int64)
                 rows.append((len(held), int(held.sum()), int(mix), regions(held, percent, borders)))
-            yield pd.DataFrame({"doc_id": batch["doc_id"]}).join(
-                pd.DataFrame(rows, columns=["n", "sum", "mix", "regions"]))
+            yield batch.drop(columns="text").join(pd.DataFrame(rows, columns=["n", "sum", "mix", "regions"]))
 
-    return texts.mapInPandas(describe, "doc_id bigint, n int, sum bigint, mix bigint, regions array<bigint>")
+    # pandas would turn ids that stand beside a NULL into floating-point numbers.
+    given = texts.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNotNull().alias("named"), "text")
+    return (given.mapInPandas(describe, "doc_id bigint, named boolean, n int, sum bigint, mix bigint, regions array<bigint>")
+            .withColumn("doc_id", F.when(F.col("named"), F.col("doc_id"))).drop("named"))
 
 
 def links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -139,14 +141,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
     Documents are linked if their sets of ``size``-word shingles are similar by
     ``percent`` in a hundred at least.  ``component_id`` is the smallest
     ``doc_id`` that a document reaches over links.  Documents without words are
-    linked with nothing.  Documents with equal sets are compared as one.
+    linked with nothing, and neither are rows without an id; these have no
+    component.  Documents with equal sets are compared as one.
     """
     texts = only(docs, "doc_id", "text")
     path = fresh_dir(spark, "jaccard-join")
     _described(texts, size, percent).write.parquet(f"{path}/documents")
     described = spark.read.parquet(f"{path}/documents")
     same = ["n", "sum", "mix"]
-    (described.where("n > 0").groupBy(*same).agg(F.min(F.struct("doc_id", "regions")).alias("first"))
+    (described.where("n > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min(F.struct("doc_id", "regions")).alias("first"))
      .select(*same, "first.*").write.parquet(f"{path}/sets"))
     sets = spark.read.parquet(f"{path}/sets")
 
@@ -194,7 +197,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
              .select(*same, F.coalesce("component", "doc_id").alias("component_id")))
     return (described.join(named, same, "left")
             .select("doc_id", F.col("n").cast("bigint").alias("n_shingles"),
-                    F.coalesce("component_id", "doc_id").alias("component_id")))
+                    F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -149,6 +149,14 @@ def test_licenses_are_found_by_their_long_names(spark):
     assert licenses.scan_licenses(texts).first().labels == "0bsd"
 
 
+def test_rows_without_an_id_leave_copies_linked(spark):
+    big = 2**60 + 1
+    rows = [(None, prose(1, 50)), (big, prose(1, 50)), (big + 1, prose(1, 50)), (big + 2, prose(2, 50))]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    got = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(spark, table).collect()}
+    assert got == {None: None, big: big, big + 1: big, big + 2: big + 2}
+
+
 def test_near_duplicates_match_brute_force(spark, docs):
     got = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(spark, docs).collect()}
     assert got == {i: 0 if i < 3 else i for i in [*range(10), 20]}

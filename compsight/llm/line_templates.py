@@ -1,15 +1,15 @@
 """Removal of lines that recur across documents, by a tree of line templates.
 
 Lines made by the same template differ only in variable fields: a date, a
-number, a name.  As in log parsing, a tree of fixed depth groups the lines
-first by their number of tokens and then by their leading tokens.  Tokens with
-a digit are variable from the start.  Within a leaf, the most frequent token of
-each place becomes part of the leaf's template if at least half of the lines
-have it, and lines that agree with the template closely enough belong to it.
-Lines that agree in all but tokens with digits are one template in any case.
+number, a name.  Tokens with a digit are variable from the start, as long as
+letters remain in the line.  For other fields, as in log parsing, a tree of fixed
+depth groups the lines first by their number of tokens and then by their leading
+tokens.  The most frequent tokens of a leaf, if at least half of its lines have
+them, make its template, and lines that agree with it closely enough belong to it.
 
-A template that recurs in enough documents is kept in the document with the
-smallest id and dropped from all others.
+A line that recurs in enough documents is kept in the document with the smallest
+id and dropped from all others.  Lines that only share a template can be alike by
+chance, so these must be in more documents, and with several values.
 
 Only DataFrame functions are used.  Lines travel as hashes.  Tokens are looked
 at once per distinct line, and only in leaves in which different lines meet.
@@ -17,7 +17,7 @@ at once per distinct line, and only in leaves in which different lines meet.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
@@ -29,8 +29,11 @@ SIMILARITY = 0.8     # of the tokens behind the leading ones
 LEAST_COMPARED = 5   # tokens behind the leading ones that a comparison needs
 
 # Short lines recur by chance and by habit, long ones don't.
-LEAST_TOKENS, LONG_TOKENS = 3, 8
-SHORT_DOCS, LONG_DOCS = 5, 2
+LONG_TOKENS, LONG_DOCS = 8, 2
+SHORT_TOKENS, SHORT_DOCS = 3, 5
+
+# What lines that aren't equal need to count as one template.
+VARIED_DOCS, VARIED_LINES = 5, 3
 
 VARIABLE = "<*>"
 _WITH_DIGIT = rf"(?<![^{SPACE}])[^0123456789{SPACE}]*+[0-9][^{SPACE}]*+"
@@ -38,28 +41,33 @@ _SKETCH_WORDS = 1 << 14
 
 
 def _tokens(line: Column) -> Column:
-    """Tokens of a line, with those that hold a digit made variable."""
-    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, _WITH_DIGIT, VARIABLE)).otherwise(line)
-    return F.regexp_extract_all(masked, F.lit(WORD), F.lit(0))
+    return F.regexp_extract_all(line, F.lit(WORD), F.lit(0))
 
 
-def _key(tokens: Column) -> Column:
-    """Where a line belongs in the tree, and what tells it from other lines there."""
-    size = F.size(tokens)
-    return F.struct(size.alias("tokens"), F.xxhash64(size, F.slice(tokens, 1, LEADING_TOKENS)).alias("leaf"),
-                    F.xxhash64(tokens).alias("line"))
+def _form(line: Column, tokens: Column) -> Column:
+    """Tokens of a line, with those that hold a digit made variable unless no letter would remain."""
+    masked = let(F.regexp_replace(line, _WITH_DIGIT, VARIABLE),
+                 lambda m: F.when(m.rlike(r"\p{L}"), _tokens(m)).otherwise(tokens))
+    return F.when(line.rlike("[0-9]"), masked).otherwise(tokens)
 
 
 def _needed_docs(tokens: Column) -> Column:
-    return F.when(tokens >= LONG_TOKENS, LONG_DOCS).otherwise(SHORT_DOCS)
+    return F.when(F.size(tokens) >= LONG_TOKENS, LONG_DOCS).otherwise(SHORT_DOCS)
+
+
+def _key(line: Column) -> Column:
+    """Where a line belongs in the tree, and what tells it from other lines there."""
+    return let(_tokens(line), lambda t: let(_form(line, t), lambda f: F.struct(
+        F.size(t).alias("tokens"), _needed_docs(t).alias("needed"),
+        F.xxhash64(F.size(t), F.slice(f, 1, LEADING_TOKENS)).alias("leaf"),
+        F.xxhash64(f).alias("form"), F.xxhash64(t).alias("line"))))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """The distinct lines of every document, as keys."""
-    keys = F.transform(F.split("text", "\n", -1), lambda x: let(_tokens(x), _key))
-    return (docs.select("doc_id", F.explode(F.array_distinct(F.filter(
-        keys, lambda k: k["tokens"] >= LEAST_TOKENS))).alias("key"))
-        .select("doc_id", "key.*"))
+    keys = F.transform(F.split("text", "\n", -1), _key)
+    return (docs.select("doc_id", F.explode(F.array_distinct(F.filter(keys, lambda k: k["tokens"] >= SHORT_TOKENS))).alias("key"))
+            .select("doc_id", "key.*"))
 
 
 def _maybe_in(ids: DataFrame, value: Column) -> Column:
@@ -81,31 +89,62 @@ def _maybe_in(ids: DataFrame, value: Column) -> Column:
                     F.pmod(F.shiftright(sought, 32), F.lit(63)).cast("int")) == 1
 
 
-def _leaf_templates(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Lines that belong to their leaf's template: ``leaf`` and ``line``.
+def _compared_tokens(spark: SparkSession, docs: DataFrame, forms: DataFrame) -> DataFrame:
+    """Hashes of the tokens behind the leading ones (``rest``), for forms in leaves with several of them.
 
-    ``distinct`` has one row per distinct line.  Its tokens are read from the
-    first document that holds it.
+    They are read from the first document that holds the form.
     """
-    met = (distinct.where(F.col("tokens") >= LEADING_TOKENS + LEAST_COMPARED)
-           .withColumn("lines", F.count("*").over(Window.partitionBy("leaf")))
-           .where(F.col("lines") > 1).select("leaf", "line", "first_doc"))
-    behind = F.transform(F.split("text", "\n", -1), lambda x: let(_tokens(x), lambda t: F.struct(
-        F.xxhash64(t).alias("line"),
-        F.transform(F.slice(t, F.lit(LEADING_TOKENS + 1), F.greatest(F.size(t), F.lit(1))),
+    long = forms.where(F.col("tokens") >= LEADING_TOKENS + LEAST_COMPARED)
+    crowded = long.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= VARIED_LINES).select("leaf")
+    path = fresh_dir(spark, "compared-lines")
+    long.join(crowded, "leaf").select("leaf", "form", "first_doc").write.parquet(f"{path}/met")
+    met = spark.read.parquet(f"{path}/met")
+    behind = F.transform(F.split("text", "\n", -1), lambda x: let(_form(x, _tokens(x)), lambda f: F.struct(
+        F.xxhash64(f).alias("form"),
+        F.transform(F.slice(f, F.lit(LEADING_TOKENS + 1), F.greatest(F.size(f), F.lit(1))),
                     lambda w: F.xxhash64(w)).alias("rest"))))
     held = (docs.where(_maybe_in(met.select("first_doc"), F.col("doc_id")))
-            .select("doc_id", F.explode(F.array_distinct(F.filter(
-        behind, lambda b: F.size(b["rest"]) >= LEAST_COMPARED))).alias("held"))
-        .select(F.col("doc_id").alias("first_doc"), "held.*"))
-    rest = met.join(held, ["first_doc", "line"]).select("leaf", "line", "rest")
-    usual = (rest.select("leaf", F.posexplode("rest").alias("place", "token"))
-             .groupBy("leaf", "place", "token").agg(F.count("*").alias("n"))
-             .groupBy("leaf", "place").agg(F.max(F.struct("n", "token")).alias("most"), F.sum("n").alias("of"))
-             .where(F.col("most.n") * 2 >= F.col("of"))
-             .groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("place", "most.token"))).alias("usual")))
+            .select(F.col("doc_id").alias("first_doc"), F.explode(F.filter(
+                behind, lambda b: F.size(b["rest"]) >= LEAST_COMPARED)).alias("held"))
+            .select("first_doc", "held.*"))
+    (met.join(held, ["first_doc", "form"]).groupBy("leaf", "form").agg(F.first("rest").alias("rest"))
+     .write.parquet(f"{path}/rest"))
+    return spark.read.parquet(f"{path}/rest")
+
+
+def _alike(rest: DataFrame) -> DataFrame:
+    """Forms that may come from one template: ``form`` and ``template``. A form can have several."""
+    size = F.size("rest")
+    placed = rest.select("form", "rest", F.xxhash64("leaf").alias("template"))
+    crowded = placed.groupBy("template").agg(F.count("*").alias("of")).where(F.col("of") >= VARIED_LINES)
+    placed = placed.join(crowded, "template")
+    usual = (placed.select("template", "of", F.posexplode("rest").alias("place", "token"))
+             .groupBy("template", "of", "place", "token").agg(F.count("*").alias("n")).where("n * 2 >= of")
+             .groupBy("template", "place").agg(F.max(F.struct("n", "token")).alias("most"))
+             .groupBy("template").agg(F.map_from_entries(F.collect_list(F.struct("place", "most.token"))).alias("usual")))
     agree = F.size(F.filter(F.transform("rest", lambda t, i: F.try_element_at("usual", i) == t), lambda same: same))
-    return rest.join(usual, "leaf").where(agree >= F.size("rest") * SIMILARITY).select("leaf", "line")
+    return placed.join(usual, "template").where(agree >= size * SIMILARITY).select("form", "template")
+
+
+def _varied_templates(spark: SparkSession, docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Lines that aren't equal but may recur as one: ``line``, ``template`` and the documents ``needed``."""
+    needed = F.greatest(F.max("needed"), F.lit(VARIED_DOCS)).alias("needed")
+    forms = distinct.groupBy("tokens", "leaf", "form").agg(
+        F.count("*").alias("lines"), F.sum("docs").alias("docs"), F.min("first_doc").alias("first_doc"), needed)
+    path = fresh_dir(spark, "line-templates")
+    _alike(_compared_tokens(spark, docs, forms)).write.parquet(path)
+    alike = spark.read.parquet(path)
+    # Templates of the same forms are one.
+    found = (alike.join(forms.select("form", "docs", "needed"), "form")
+             .groupBy("template").agg(F.count("*").alias("forms"), F.sum("docs").alias("docs"), needed,
+                                      F.bit_xor("form").alias("held"))
+             .where((F.col("forms") >= VARIED_LINES) & (F.col("docs") >= F.col("needed")))
+             .groupBy("forms", "held").agg(F.min("template").alias("template"), needed)
+             .select("template", "needed"))
+    by_digits = forms.where((F.col("lines") >= VARIED_LINES) & (F.col("docs") >= F.col("needed"))).select(
+        "form", F.xxhash64(F.lit("digits"), "form").alias("template"), "needed")
+    return (alike.join(found, "template").select("form", "template", "needed").union(by_digits)
+            .join(distinct.select("form", "line"), "form").select("line", "template", "needed"))
 
 
 def recurring_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -113,24 +152,23 @@ def recurring_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     The documents' line keys are written to the shared folder, as they are
     counted first and looked up afterwards.  A line that stands in a document
-    several times counts once.
+    several times counts once, and so does a template.
     """
     texts = only(docs, "doc_id", "text")
     path = fresh_dir(spark, "line-keys")
-    _lines(texts).write.parquet(path)
-    lines = spark.read.parquet(path)
-    distinct_path = fresh_dir(spark, "distinct-lines")
-    (lines.groupBy("tokens", "leaf", "line").agg(F.count("*").alias("docs"), F.min("doc_id").alias("first_doc"))
-     .write.parquet(distinct_path))
-    distinct = spark.read.parquet(distinct_path)
-    general = _leaf_templates(texts, distinct).withColumn("general", F.lit(True))
-    template = F.when(F.col("general"), F.lit(0)).otherwise(F.col("line"))
-    templates = (distinct.join(general, ["leaf", "line"], "left").withColumn("template", template)
-                 .withColumn("in_docs", F.sum("docs").over(Window.partitionBy("leaf", "template")))
-                 .withColumn("home", F.min("first_doc").over(Window.partitionBy("leaf", "template")))
-                 .where(F.col("in_docs") >= _needed_docs(F.col("tokens")))
-                 .select("leaf", "line", "home"))
-    return (lines.join(templates, ["leaf", "line"]).where(F.col("doc_id") != F.col("home"))
+    _lines(texts).write.parquet(f"{path}/lines")
+    lines = spark.read.parquet(f"{path}/lines")
+    (lines.groupBy("tokens", "needed", "leaf", "form", "line")
+     .agg(F.count("*").alias("docs"), F.min("doc_id").alias("first_doc")).write.parquet(f"{path}/distinct"))
+    distinct = spark.read.parquet(f"{path}/distinct")
+    equal = distinct.where(F.col("docs") >= F.col("needed")).select("line", F.col("line").alias("template"), "needed")
+    maybe = equal.union(_varied_templates(spark, texts, distinct))
+    lines.select("doc_id", "line").join(maybe, "line").write.parquet(f"{path}/maybe")
+    held = spark.read.parquet(f"{path}/maybe")
+    homes = (held.select("template", "needed", "doc_id").distinct()
+             .groupBy("template", "needed").agg(F.count("doc_id").alias("docs"), F.min("doc_id").alias("home"))
+             .where(F.col("docs") >= F.col("needed")).select("template", "home"))
+    return (held.join(homes, "template").where(F.col("doc_id") != F.col("home"))
             .groupBy("doc_id").agg(F.collect_set("line").alias("drop")))
 
 

@@ -98,6 +98,20 @@ def test_recurring_lines_stay_in_one_document(spark):
     assert got == {0: texts[0], **{i: texts[i].split("\n")[0] for i in range(1, 6)}, 8: None, 9: ""}
 
 
+def kept_lines(spark, texts: list[str]) -> list[list[str]]:
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = line_templates.drop_recurring_lines(spark, table).orderBy("doc_id").collect()
+    return [r.text.split("\n") if r.text else [] for r in rows]
+
+
+def test_chance_pairs_are_no_template(spark):
+    lines = [f"The company was founded in {c} by two brothers" for c in ("Paris", "Rome")]
+    assert kept_lines(spark, lines) == [[x] for x in lines]
+    assert kept_lines(spark, lines * 2) == [[x] for x in lines] + [[], []]
+    years = [f"The company was founded in {y} by two brothers" for y in (1950, 1960)]
+    assert kept_lines(spark, years) == [[x] for x in years]
+
+
 def test_vector_search_matches_brute_force(spark):
     r = np.random.default_rng(1)
     all_vectors = r.integers(-9, 9, (150, 8))

@@ -4,8 +4,14 @@ Lines made by the same template differ only in variable fields: a date, a
 number, a name.  Tokens with a digit are variable from the start, as long as
 letters remain in the line.  For other fields, as in log parsing, a tree of fixed
 depth groups the lines first by their number of tokens and then by their leading
-tokens.  The most frequent tokens of a leaf, if at least half of its lines have
-them, make its template, and lines that agree with it closely enough belong to it.
+tokens.  A leaf can hold many templates, so its lines are grouped further:
+
+- by all tokens but one stretch.  Lines of such a group are alike whatever else
+  the leaf holds.
+- by one stretch of tokens.  Lines that vary in several places still have one in
+  common.  The most frequent tokens of the group, if at least half of its lines
+  have them, make its template, and lines that agree with it closely enough
+  belong to it.  The whole leaf is such a group too.
 
 A line that recurs in enough documents is kept in the document with the smallest
 id and dropped from all others.  Lines that only share a template can be alike by
@@ -115,7 +121,21 @@ def _compared_tokens(spark: SparkSession, docs: DataFrame, forms: DataFrame) ->
 def _alike(rest: DataFrame) -> DataFrame:
     """Forms that may come from one template: ``form`` and ``template``. A form can have several."""
     size = F.size("rest")
-    placed = rest.select("form", "rest", F.xxhash64("leaf").alias("template"))
+    may_differ = (size - F.ceil(size * SIMILARITY)).cast("int")
+    step = F.greatest(F.floor(may_differ / 2).cast("int"), F.lit(1))
+    starts = F.transform(F.sequence(F.lit(0), size - may_differ + step - 1, step),
+                         lambda i: F.least(i, size - may_differ))
+    but_one_stretch = F.transform(starts, lambda i: F.xxhash64(
+        F.lit("without"), "leaf", i, F.slice("rest", F.lit(1), i), F.slice("rest", i + may_differ + 1, size)))
+    same = rest.select("form", F.explode(but_one_stretch).alias("template"))
+
+    # With one stretch more than there are places that may differ, one stretch is the same in any two lines that are alike.
+    def border(b: Column) -> Column:
+        return F.floor(b * size / (may_differ + 1)).cast("int")
+
+    one_stretch = F.transform(F.sequence(F.lit(0), may_differ), lambda b: F.xxhash64(
+        F.lit("with"), "leaf", b, F.slice("rest", border(b) + 1, border(b + 1) - border(b))))
+    placed = rest.select("form", "rest", F.explode(F.concat(F.array(F.xxhash64("leaf")), one_stretch)).alias("template"))
     crowded = placed.groupBy("template").agg(F.count("*").alias("of")).where(F.col("of") >= VARIED_LINES)
     placed = placed.join(crowded, "template")
     usual = (placed.select("template", "of", F.posexplode("rest").alias("place", "token"))
@@ -123,7 +143,7 @@ def _alike(rest: DataFrame) -> DataFrame:
              .groupBy("template", "place").agg(F.max(F.struct("n", "token")).alias("most"))
              .groupBy("template").agg(F.map_from_entries(F.collect_list(F.struct("place", "most.token"))).alias("usual")))
     agree = F.size(F.filter(F.transform("rest", lambda t, i: F.try_element_at("usual", i) == t), lambda same: same))
-    return placed.join(usual, "template").where(agree >= size * SIMILARITY).select("form", "template")
+    return same.union(placed.join(usual, "template").where(agree >= size * SIMILARITY).select("form", "template"))
 
 
 def _varied_templates(spark: SparkSession, docs: DataFrame, distinct: DataFrame) -> DataFrame:

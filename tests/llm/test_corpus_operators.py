@@ -104,6 +104,15 @@ def kept_lines(spark, texts: list[str]) -> list[list[str]]:
     return [r.text.split("\n") if r.text else [] for r in rows]
 
 
+def test_templates_are_found_in_crowded_leaves(spark):
+    places = ["garden", "kitchen", "harbour"]
+    lines = [f"posted in the {p} section by {w} for all readers" for w in WORDS[:8] for p in places]
+    noise = ["posted in the " + " ".join(f"{w}{c}" for w in random.Random(i).sample(WORDS, 7)) for i, c in
+             enumerate("abcdefghijklmnopqrstuvwxyz" * 3)]
+    got = kept_lines(spark, lines + noise)
+    assert sum(map(len, got[:len(lines)])) <= len(places) and got[len(lines):] == [[x] for x in noise]
+
+
 def test_chance_pairs_are_no_template(spark):
     lines = [f"The company was founded in {c} by two brothers" for c in ("Paris", "Rome")]
     assert kept_lines(spark, lines) == [[x] for x in lines]

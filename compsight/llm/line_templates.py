@@ -34,15 +34,20 @@ LEADING_TOKENS = 3
 SIMILARITY = 0.8     # of the tokens behind the leading ones
 LEAST_COMPARED = 5   # tokens behind the leading ones that a comparison needs
 
-# Short lines recur by chance and by habit, long ones don't.
-LONG_TOKENS, LONG_DOCS = 8, 2
-SHORT_TOKENS, SHORT_DOCS = 3, 5
+# Short lines recur by chance and by habit, long ones don't.  Characters count as
+# well as tokens, as some scripts put no spaces between words.
+LONG_TOKENS, LONG_CHARS, LONG_DOCS = 8, 40, 2
+SHORT_TOKENS, SHORT_CHARS, SHORT_DOCS = 3, 12, 5
+SHORTEST_DOCS = 10
 
 # What lines that aren't equal need to count as one template.
 VARIED_DOCS, VARIED_LINES = 5, 3
 
 VARIABLE = "<*>"
-_WITH_DIGIT = rf"(?<![^{SPACE}])[^0123456789{SPACE}]*+[0-9][^{SPACE}]*+"
+# Thai, Lao, Burmese, Khmer, Chinese and Japanese: a token can be a whole paragraph, so only its digits vary.
+_SPACELESS = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3000-\u9FFF"
+_WITH_DIGIT = (rf"(?<![^{SPACE}])[^0123456789{SPACE}{_SPACELESS}]*+[0-9][^{SPACE}{_SPACELESS}]*+(?![^{SPACE}])"
+               r"|[0-9]++")
 _SKETCH_WORDS = 1 << 14
 
 
@@ -58,7 +63,9 @@ def _form(line: Column, tokens: Column) -> Column:
 
 
 def _needed_docs(tokens: Column) -> Column:
-    return F.when(F.size(tokens) >= LONG_TOKENS, LONG_DOCS).otherwise(SHORT_DOCS)
+    size, chars = F.size(tokens), F.length(F.array_join(tokens, " "))
+    return (F.when((size >= LONG_TOKENS) | (chars >= LONG_CHARS), LONG_DOCS)
+            .when((size >= SHORT_TOKENS) | (chars >= SHORT_CHARS), SHORT_DOCS).otherwise(SHORTEST_DOCS))
 
 
 def _key(line: Column) -> Column:
@@ -70,9 +77,9 @@ def _key(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """The distinct lines of every document, as keys."""
+    """The distinct lines of every document, as keys. Blank lines are left out."""
     keys = F.transform(F.split("text", "\n", -1), _key)
-    return (docs.select("doc_id", F.explode(F.array_distinct(F.filter(keys, lambda k: k["tokens"] >= SHORT_TOKENS))).alias("key"))
+    return (docs.select("doc_id", F.explode(F.array_distinct(F.filter(keys, lambda k: k["tokens"] > 0))).alias("key"))
             .select("doc_id", "key.*"))
 
 

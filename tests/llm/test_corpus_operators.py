@@ -104,6 +104,15 @@ def kept_lines(spark, texts: list[str]) -> list[list[str]]:
     return [r.text.split("\n") if r.text else [] for r in rows]
 
 
+def test_lines_of_few_tokens_recur(spark):
+    # Notices made up for this test. Paragraphs that only share a digit, and bare numbers, are no repeats.
+    notice = "本网站的所有内容均受版权保护，未经许可不得转载。"
+    own = [f"{c * 30}在{i}年" for i, c in enumerate("山川木石火水土金日月星雨")]
+    got = kept_lines(spark, [f"{own[i]}\n{i}\nMenu\n{notice}" for i in range(12)])
+    assert got == [[own[0], "0", "Menu", notice], *([own[i], str(i)] for i in range(1, 12))]
+    assert kept_lines(spark, ["Menu\na"] * 4) == [["Menu", "a"]] * 4
+
+
 def test_templates_are_found_in_crowded_leaves(spark):
     places = ["garden", "kitchen", "harbour"]
     lines = [f"posted in the {p} section by {w} for all readers" for w in WORDS[:8] for p in places]

@@ -31,7 +31,8 @@ from .columns import only
 
 MODEL_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
-REMEMBERED = 100_000  # stretches, and as many words, in each half of a worker's memory
+REMEMBERED = 300_000  # words and stretches in each half of a worker's memory
+REMEMBERED_PAIRS = 400_000
 _LONGEST_REMEMBERED = 64
 
 # How byte-level tokenizers cut a text into words before they encode each of them.
@@ -85,9 +86,9 @@ class PrefixCounter:
     """
 
     def __init__(self, vocabulary: dict[bytes, int], merges: list[tuple[bytes, bytes]], special: list[str] = ()):
-        self.ids = vocabulary
         self.merged_at = {(vocabulary[a], vocabulary[b]): i for i, (a, b) in enumerate(merges)}
-        self.endings = {t[i:] for t in vocabulary for i in range(len(t))}
+        # Every token, and -1 for the endings of tokens that aren't tokens themselves.
+        self.endings = dict.fromkeys((t[i:] for t in vocabulary for i in range(len(t))), -1) | vocabulary
         never = len(merges)
         parts = {vocabulary[a + b]: (vocabulary[a], vocabulary[b], i) for i, (a, b) in enumerate(merges)}
         # For each token, the tokens that stand at its right and left edge while it is put together, and the merge
@@ -107,11 +108,10 @@ class PrefixCounter:
 
     def forget(self) -> None:
         self.neighbours: dict[int, bool] = {}
-        self.words = Remembered(self._word_steps)
-        self.stretches = Remembered(self._stretch_steps)
+        self.known = Remembered(self._stretch_steps)
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("neighbours", "words", "stretches")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("neighbours", "known")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__ |= state
@@ -157,27 +157,26 @@ class PrefixCounter:
     def _word_steps(self, word: str) -> bytes:
         """Steps of a word, which is encoded on its own."""
         raw = word.encode("utf-8", "replace")
-        ids, endings, neighbours = self.ids, self.endings, self.neighbours
-        if len(neighbours) > 4 * REMEMBERED:
+        token_of, neighbours = self.endings.get, self.neighbours
+        if len(neighbours) > REMEMBERED_PAIRS:
             neighbours.clear()
         last, counts = [-1] * (len(raw) + 1), [0] * (len(raw) + 1)
         for end in range(1, len(raw) + 1):
             for start in range(end - 1, -1, -1):
-                part = raw[start:end]
-                token = ids.get(part)
-                if token is not None:
-                    before = last[start]
-                    if before < 0:
-                        fits = start == 0
-                    else:
-                        fits = neighbours.get(before << 32 | token)
-                        if fits is None:
-                            fits = neighbours[before << 32 | token] = self._may_follow(before, token)
-                    if fits:
-                        last[end], counts[end] = token, counts[start] + 1
-                        break
-                elif part not in endings:
+                token = token_of(raw[start:end])
+                if token is None:
                     break
+                if token < 0:
+                    continue
+                if start:
+                    pair = last[start] << 32 | token
+                    fits = neighbours.get(pair)
+                    if fits is None:
+                        fits = neighbours[pair] = self._may_follow(last[start], token)
+                    if not fits:
+                        continue
+                last[end], counts[end] = token, counts[start] + 1
+                break
         if len(raw) > len(word):
             counts = [0] + [counts[i] for i in range(1, len(raw) + 1) if i == len(raw) or raw[i] & 0xC0 != 0x80]
         return array("h", map(int.__sub__, counts[1:], counts)).tobytes()
@@ -185,17 +184,15 @@ class PrefixCounter:
     def _stretch_steps(self, stretch: str) -> bytes:
         """Steps of white space and what follows it, up to the next white space."""
         words = _WORDS.findall(stretch)
+        if stretch in ("'re", "'ve", "'ll"):  # cut short, they are an apostrophe and a letter
+            return array("h", (1, 1, sum(array("h", self._word_steps(stretch))) - 2)).tobytes()
         if len(words) == 1:
-            return self.words[stretch]
-        steps = array("h")
-        for word in words:
-            steps.frombytes(self.words[word])
-            if len(word) == 3 and word in ("'re", "'ve", "'ll"):  # cut short, it is an apostrophe and a letter
-                steps[-2:] = array("h", (1, sum(steps[-3:]) - 2))
+            return self._word_steps(stretch)
+        steps = array("h", b"".join(map(self.known.__getitem__, words)))
         space = _LEADING_SPACE.match(stretch)
         if space:  # white space is one word until something follows it
             n = space.end()
-            alone = array("h", self.words[space.group()])
+            alone = array("h", self.known[space.group()])
             steps[n] += sum(steps[:n]) - sum(alone)
             steps[:n] = alone
         return steps.tobytes()
@@ -213,7 +210,7 @@ class PrefixCounter:
         return np.concatenate([*parts, rest]) if parts else rest
 
     def _ordinary(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.stretches.__getitem__, _STRETCH.findall(text))), np.int16)
+        return np.frombuffer(b"".join(map(self.known.__getitem__, _STRETCH.findall(text))), np.int16)
 
     def counts(self, text: str) -> np.ndarray:
         """The number of tokens of ``text[:i]`` for every ``i`` from 0 to the text's length."""

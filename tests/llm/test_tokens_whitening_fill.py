@@ -47,10 +47,10 @@ def test_every_prefix_has_the_library_s_count(counter, library):
 
 def test_counts_stay_right_when_words_are_forgotten(counter, library):
     small = token_counts.PrefixCounter.load(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.MODEL_FILE))
-    small.words.size = small.stretches.size = 3
+    small.known.size = 3
     text = "some words come back, some words don't. " * 5
     assert small.counts(text).tolist() == counter.counts(text).tolist()
-    assert len(small.stretches) <= 3 and len(small.stretches.older) <= 3
+    assert len(small.known) <= 3 and len(small.known.older) <= 3
 
 
 def test_other_kinds_of_tokenizers_are_refused():

@@ -19,10 +19,14 @@ DATE_FORMATS = (
 
 
 def parse_date(raw: Column, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
-    """First format that parses the trimmed text; NULL when none does."""
-    t = strip(raw)
-    parsed = [F.try_to_timestamp(t, F.lit(fmt)) for fmt in formats]
-    return F.coalesce(*parsed).cast("timestamp_ntz")
+    """First format that parses the trimmed text; NULL when none does.
+
+    The text is read as UTC and counted from a fixed day, so that the session's time
+    zone, which may skip an hour, has no say.
+    """
+    t = F.concat(strip(raw), F.lit(" Z"))
+    parsed = F.coalesce(*[F.try_to_timestamp(t, F.lit(f"{fmt} X")) for fmt in formats])
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(parsed))
 
 
 def whole_days_between(later: Column, earlier: Column) -> Column:

@@ -1,11 +1,12 @@
 """Cleaned records: every raw attribute parsed by the rules in ``functions``.
 
-One projection over the flat records table; no shuffle, no Python.
+One projection, over the flat records table or within the lists of each appraisal;
+no shuffle, no Python.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.addresses import match_key
@@ -13,6 +14,8 @@ from ..functions.dates import parse_date
 from ..functions.measures import (parse_age, parse_baths, parse_count, parse_living_area,
                                   parse_lot_size, parse_price, parse_reported_distance)
 from ..functions.property_types import alias_lookup, normalise_type
+from ..tables import COMP_FIELDS, LISTING_FIELDS, SUBJECT_FIELDS
+from .records import RECORD_FIELDS
 
 CLEAN_COLUMNS = ["order_id", "role", "pos", "address", "match_key", "date", "age",
                  "effective_age", "gla", "lot_size_sf", "rooms", "beds", "bath_score",
@@ -52,8 +55,51 @@ def clean_records(records: DataFrame) -> DataFrame:
     return with_clean_values(records).select(*CLEAN_COLUMNS)
 
 
-def unparseable_counts(cleaned_with_raw: DataFrame) -> DataFrame:
-    """Per column, how many records had text that did not parse."""
+def _cleaned_element(role: str, element: Column) -> Column:
+    """A subject, comp or listing with its cleaned fields; raw fields of other names stay."""
+    place = ("subject", "comp", "listing").index(role)
+
+    def raw(name: str) -> Column:
+        source = RECORD_FIELDS[name][place]
+        return F.lit(None).cast("string") if source is None else element[source]
+
+    date = parse_date(raw("date_raw"))
+    baths = parse_baths(raw("baths_raw"), raw("full_raw"), raw("half_raw"))
+    cleaned = {
+        "subject_age" if role == "subject" else "age": parse_age(raw("age_raw"), date),
+        "gla": parse_living_area(raw("gla_raw")),
+        "lot_size_sf": parse_lot_size(raw("lot_raw")),
+        "room_count": parse_count(raw("rooms_raw")),
+        "num_beds": parse_count(raw("beds_raw")),
+        "bath_score": baths["bath_score"],
+        "num_full_baths": baths["full_baths"],
+        "num_half_baths": baths["half_baths"],
+    }
+    if role == "subject":
+        cleaned["effective_age"] = parse_age(raw("effective_age_raw"), date)
+    else:
+        cleaned["sale_price"] = parse_price(raw("price_raw"))
+    if role == "comp":
+        cleaned["distance_to_subject_km"] = parse_reported_distance(raw("distance_raw"))
+    fields = (SUBJECT_FIELDS, COMP_FIELDS, LISTING_FIELDS)[place]
+    return F.when(element.isNotNull(), F.struct(*[element[f].alias(f) for f in fields if f not in cleaned],
+                                                *[value.alias(name) for name, value in cleaned.items()]))
+
+
+def clean_appraisals(appraisals: DataFrame) -> DataFrame:
+    """Clean ``subject``, ``comps`` and ``properties`` in place.
+
+    Lists keep their order, their length and their NULL elements.  Each appraisal is
+    cleaned where it lies, so nothing is unfolded, shuffled or put together again.
+    """
+    return appraisals.withColumns({
+        "subject": _cleaned_element("subject", F.col("subject")),
+        "comps": F.transform("comps", lambda e: _cleaned_element("comp", e)),
+        "properties": F.transform("properties", lambda e: _cleaned_element("listing", e))})
+
+
+def unparseable_counts() -> list[Column]:
+    """Aggregates over raw and cleaned columns: per column, how many records had text that did not parse."""
     checks = {
         "date": ("date_raw", "date"),
         "age": ("age_raw", "age"),
@@ -66,8 +112,5 @@ def unparseable_counts(cleaned_with_raw: DataFrame) -> DataFrame:
         "distance_km": ("distance_raw", "distance_km"),
         "price": ("price_raw", "price"),
     }
-    aggs = [F.count_if(F.col(raw).isNotNull() & (F.trim(F.col(raw)) != "")
-                       & F.col(clean).isNull()).alias(name)
+    return [F.count_if(F.col(raw).isNotNull() & (F.trim(F.col(raw)) != "") & F.col(clean).isNull()).alias(name)
             for name, (raw, clean) in checks.items()]
-    wide = cleaned_with_raw.agg(*aggs)
-    return wide.unpivot([], list(checks), "column", "unparseable")

@@ -1,34 +1,37 @@
 """Pairwise boosted-tree ranker trained with Spark aggregations.
 
 Objective.  Within each order, every (comp, non-comp) pair contributes
-``exp(s_neg - s_pos)`` to the loss (the pairwise exponential loss of
-RankBoost).  The loss of an order factorises as
-``(sum_pos exp(-s)) * (sum_neg exp(s))``, so each row's exact gradient and
-Hessian follow from two per-order sums, computed with a window partitioned
-by ``order_id`` - no pair is ever materialised and no partner is sampled,
-however many candidates an order has.
-
-Trees.  Features are cut once into quantile bins (NULL has its own bin).
-Each tree grows level by level: one ``groupBy(node, feature, bin)``
-aggregation of gradients per level returns a histogram whose size is
-bounded by ``2**depth * features * bins``, never by the data.  The driver
-picks each node's split and the side NULLs take, as in gradient boosting
-with second-order leaves ``-rate * G / (H + lambda)``.
-
-Fault tolerance.  The per-round table is cached and, every
-``checkpoint_every`` rounds, checkpointed to the session's checkpoint
-folder, so lineage stays short and a lost executor recomputes little.
+``log(1 + exp(s_neg - s_pos))`` to the loss, the pairwise logistic loss.  All
+pairs count; none is sampled.
+
+Rows are binned once (quantile bins, NULL has its own) and packed into blocks of
+whole orders: one Spark row holds some thousand candidates as plain byte arrays.
+An order's candidates all come from one appraisal, so an order always fits.
+
+Trees.  Each tree grows level by level.  A pass over the blocks sums gradients by
+node, feature and bin; every task adds up its own blocks, so what reaches the
+driver is bounded by ``2**depth * features * bins``, never by the data.  The driver
+picks each node's split and the side NULLs take, as in gradient boosting with
+second-order leaves ``-rate * G / (H + lambda)``.
+
+Several models can be grown in the same passes, one per label column.  That is how
+folds, and a control with shuffled labels, train in the time of one model.
+
+Fault tolerance.  The blocks of a round are cached and, every ``checkpoint_every``
+rounds, checkpointed to the session's checkpoint folder, so lineage stays short and a
+lost executor recomputes little.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,7 +49,6 @@ class RankerParams:
     min_gain: float = 1e-9
     checkpoint_every: int = 10
     quantile_accuracy: int = 10_000
-    histogram_partitions: int = 8
 
 
 @dataclass
@@ -142,100 +144,137 @@ def _empty_tree(size: int) -> dict:
             "default_left": [True] * size, "value": [0.0] * size}
 
 
+BLOCK_ROWS = 16_384
+# A task has at least, and on large tables at most, so many rows.
+_TASK_ROWS = (4_096, 4_000_000)
+_PAIRS_AT_ONCE = 4_000_000
+# Up to so many tasks send their histograms straight to the driver; more are added up by a few tasks first.
+_DIRECT_TASKS, _MERGING_TASKS = 64, 8
+
+_BLOCK = "rows int, starts binary, bins binary, labels binary, scores binary, gradients binary"
+
+
 def _bin_expr(col: str, cuts: list[float]) -> Column:
+    """Number of a value's bin from 1; 0 for missing values."""
     c = F.col(col).cast("double")
-    if not cuts:
-        return F.when(c.isNull() | F.isnan(c), F.lit(-1)).otherwise(F.lit(0))
-    count = sum((c >= F.lit(float(t))).cast("int") for t in cuts)
-    return F.when(c.isNull() | F.isnan(c), F.lit(-1)).otherwise(count)
-
-
-def _tree_arrays(trees: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Stacked (model, node) arrays: split feature, split bin, NULL side and leaf value."""
-    feat = np.array([t["feature"] for t in trees], dtype=np.int64)
-    ks = np.array([t["_bin_split"] for t in trees], dtype=np.int64)
-    dl = np.array([t["default_left"] for t in trees], dtype=bool)
-    val = np.array([t["value"] for t in trees], dtype=np.float64)
-    return feat, ks, dl, val
-
-
-def _route_bins(bins: np.ndarray, model: np.ndarray, feat: np.ndarray, ks: np.ndarray, dl: np.ndarray,
-                depth: int) -> np.ndarray:
-    """Node reached by each binned row after ``depth`` levels of its model's tree."""
-    rows = np.arange(bins.shape[0])
-    node = np.zeros(bins.shape[0], dtype=np.int64)
-    for _ in range(depth):
-        f = feat[model, node]
-        inner = f >= 0
-        b = bins[rows, np.where(inner, f, 0)]
-        left = np.where(b == -1, dl[model, node], b < ks[model, node])
-        node = np.where(inner, 2 * node + 2 - left.astype(np.int64), node)
-    return node
+    above = sum(((c >= F.lit(float(t))).cast("int") for t in cuts), F.lit(1))
+    return F.when(c.isNull() | F.isnan(c), F.lit(0)).otherwise(above)
+
+
+def pair_gradients(scores: np.ndarray, labels: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Gradient and Hessian of the pairwise logistic loss for every row, as two rows of an array.
+
+    ``starts`` holds the first row of each order, in ascending order.  Rows are comps
+    (label 1), non-comps (0), or take no part (any other label).  Pairs are formed for
+    as many comps at a time as fit the memory set aside for them.
+    """
+    out = np.zeros((2, len(scores)))
+    order = np.searchsorted(starts, np.arange(len(scores)), side="right") - 1
+    comps, others = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
+    first = np.searchsorted(order[others], order[comps], side="left")
+    partners = np.searchsorted(order[others], order[comps], side="right") - first
+    ends = np.cumsum(partners)
+    at = 0
+    while at < len(comps):
+        done = ends[at - 1] if at else 0
+        until = max(at + 1, int(np.searchsorted(ends, done + _PAIRS_AT_ONCE, side="right")))
+        n = partners[at:until]
+        left = np.repeat(comps[at:until], n)
+        right = others[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first[at:until], n)]
+        wrong = 1 / (1 + np.exp(np.clip(scores[left] - scores[right], -500, 500)))
+        unsure = wrong * (1 - wrong)
+        for side, sign in ((left, -1), (right, 1)):
+            out[0] += sign * np.bincount(side, wrong, len(scores))
+            out[1] += np.bincount(side, unsure, len(scores))
+        at = until
+    return out
+
+
+@dataclass
+class _Block:
+    """Candidates of whole orders: bins by row and feature; labels, scores and gradients by model."""
 
+    starts: np.ndarray
+    bins: np.ndarray
+    labels: np.ndarray
+    scores: np.ndarray
+    gradients: np.ndarray
 
-def pairwise_gradients(rows: DataFrame, label: str = "label", group=("model", "order_id")) -> DataFrame:
-    """Add exact per-row gradient ``g`` and Hessian ``h`` of the pairwise loss."""
-    w = Window.partitionBy(*group)
-    centred = F.col("score") - F.avg("score").over(w)
-    df = rows.withColumn("_c", centred)
-    pos = F.col(label) == 1
-    a = F.sum(F.when(~pos, F.exp(F.col("_c")))).over(w)      # sum over non-comps of e^s
-    b = F.sum(F.when(pos, F.exp(-F.col("_c")))).over(w)      # sum over comps of e^-s
-    df = df.withColumn("_a", F.coalesce(a, F.lit(0.0))).withColumn("_b", F.coalesce(b, F.lit(0.0)))
-    g = F.when(pos, -F.exp(-F.col("_c")) * F.col("_a")).otherwise(F.exp(F.col("_c")) * F.col("_b"))
-    return df.withColumn("g", g).withColumn("h", F.abs(F.col("g"))).drop("_c", "_a", "_b")
+    @classmethod
+    def unpack(cls, r, models: int) -> _Block:
+        return cls(np.frombuffer(r.starts, np.int32), np.frombuffer(r.bins, np.uint8).reshape(r.rows, -1),
+                   np.frombuffer(r.labels, np.int8).reshape(models, -1),
+                   np.frombuffer(r.scores, np.float64).reshape(models, -1),
+                   np.frombuffer(r.gradients, np.float64).reshape(models, 2, -1))
+
+    def pack(self) -> pd.DataFrame:
+        arrays = {k: [v.tobytes()] for k, v in self.__dict__.items()}
+        return pd.DataFrame({"rows": [len(self.bins)], **arrays})[[f.split()[0] for f in _BLOCK.split(", ")]]
+
+    def with_scores(self, scores: np.ndarray) -> _Block:
+        gradients = np.stack([pair_gradients(s, y, self.starts) for s, y in zip(scores, self.labels, strict=True)])
+        return _Block(self.starts, self.bins, self.labels, scores, gradients)
+
+
+def _whole_orders(batches: Iterator[pd.DataFrame], group: str) -> Iterator[pd.DataFrame]:
+    """Regroup batches of rows sorted by ``group`` so that no order is split between two of them."""
+    held, rows, wanted = [], 0, BLOCK_ROWS
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows < wanted:
+            continue
+        table = pd.concat(held, ignore_index=True)
+        last = int(np.flatnonzero(_begins(table[group]))[-1])
+        if last:
+            yield table[:last]
+        held, rows = [table[last:]], len(table) - last
+        wanted = max(BLOCK_ROWS, 2 * rows)
+    if rows:
+        yield pd.concat(held, ignore_index=True)
+
+
+def _begins(groups: pd.Series) -> np.ndarray:
+    """Which rows begin a new group; rows without a group are each on their own."""
+    return (groups != groups.shift()).to_numpy()
+
+
+def _route(bins: np.ndarray, tree: dict, depth: int) -> np.ndarray:
+    """Node that each binned row reaches after ``depth`` levels of a tree."""
+    feature, split, missing_left = (np.asarray(tree[k]) for k in ("feature", "split_bin", "default_left"))
+    rows, node = np.arange(len(bins)), np.zeros(len(bins), np.int64)
+    for _ in range(depth):
+        f = feature[node]
+        at = bins[rows, np.maximum(f, 0)]
+        left = np.where(at == 0, missing_left[node], at <= split[node])
+        node = np.where(f >= 0, 2 * node + 2 - left, node)
+    return node
 
 
-def _best_splits(hist: pd.DataFrame, n_bins_per_feature: list[int], params: RankerParams) -> dict:
-    """Best split per node from a histogram with columns (node, f, b, g, h).
+def _best_splits(g: np.ndarray, h: np.ndarray, n_bins: list[int], params: RankerParams) -> list[tuple | None]:
+    """Per node the best split: feature, last bin that goes left, side of missing values, and both sides' sums.
 
-    Works on a dense (node, feature, bin) array; bin -1 holds missing values
-    and is tried on both sides of every split.
+    ``g`` and ``h`` are histograms by node, feature and bin.  Bin 0 holds missing
+    values and is tried on both sides of every split.  None: no split gains enough.
     """
-    lam = params.reg_lambda
-    nodes = sorted(int(n) for n in hist["node"].unique())
-    if not nodes:
-        return {}
-    n_feat = len(n_bins_per_feature)
-    width = max(n_bins_per_feature) + 1            # slot 0 = missing, slot b+1 = bin b
-    pos = {n: i for i, n in enumerate(nodes)}
-    ni = hist["node"].map(pos).to_numpy()
-    fi = hist["f"].to_numpy().astype(np.int64)
-    bi = hist["b"].to_numpy().astype(np.int64) + 1
-    G = np.zeros((len(nodes), n_feat, width))
-    H = np.zeros((len(nodes), n_feat, width))
-    np.add.at(G, (ni, fi, bi), hist["g"].to_numpy())
-    np.add.at(H, (ni, fi, bi), hist["h"].to_numpy())
-    g_tot = G[:, 0, :].sum(axis=1)
-    h_tot = H[:, 0, :].sum(axis=1)
-    parent = g_tot ** 2 / (h_tot + lam)
-    gl = np.cumsum(G[:, :, 1:], axis=2)[:, :, :-1]   # bins < k for k = 1 .. width-2
-    hl = np.cumsum(H[:, :, 1:], axis=2)[:, :, :-1]
-    g_miss, h_miss = G[:, :, :1], H[:, :, :1]
-    ks = np.arange(1, width - 1)
-    usable = ks[None, :] < np.asarray(n_bins_per_feature)[:, None]          # (feature, k)
-    best_gain = np.full(len(nodes), -np.inf)
-    best = [None] * len(nodes)
-    for miss_left in (True, False):
-        GL = gl + (g_miss if miss_left else 0.0)
-        HL = hl + (h_miss if miss_left else 0.0)
-        GR = g_tot[:, None, None] - GL
-        HR = h_tot[:, None, None] - HL
-        ok = (HL >= params.min_child_weight) & (HR >= params.min_child_weight) & usable[None, :, :]
-        gain = np.where(ok, GL ** 2 / (HL + lam) + GR ** 2 / (HR + lam) - parent[:, None, None], -np.inf)
-        flat = gain.reshape(len(nodes), -1)
-        idx = flat.argmax(axis=1)
-        for n in range(len(nodes)):
-            gv = flat[n, idx[n]]
-            if gv > best_gain[n]:
-                f, k0 = divmod(int(idx[n]), gain.shape[2])
-                best_gain[n] = gv
-                best[n] = (f, k0 + 1, miss_left, GL[n, f, k0], HL[n, f, k0], GR[n, f, k0], HR[n, f, k0])
-    out = {}
-    for n, node in enumerate(nodes):
-        split = best[n] if best_gain[n] > params.min_gain else None
-        out[node] = (float(g_tot[n]), float(h_tot[n]), split)
-    return out
+    total_g, total_h = (x[:, :1].sum(axis=2, keepdims=True) for x in (g, h))
+    left_g, left_h = (np.cumsum(x[:, :, 1:], axis=2)[:, :, :-1] for x in (g, h))
+    inside = np.arange(1, g.shape[2] - 1) < np.asarray(n_bins)[:, None]
+    best: list[tuple | None] = [None] * len(g)
+    gains = np.full(len(g), params.min_gain)
+    for missing_left in (True, False):
+        lg, lh = (x + miss[:, :, :1] * missing_left for x, miss in ((left_g, g), (left_h, h)))
+        rg, rh = total_g - lg, total_h - lh
+        usable = inside & (lh >= params.min_child_weight) & (rh >= params.min_child_weight)
+        lam = params.reg_lambda
+        gain = np.where(usable, lg ** 2 / (lh + lam) + rg ** 2 / (rh + lam) - total_g ** 2 / (total_h + lam), -np.inf)
+        for node, flat in enumerate(gain.reshape(len(g), -1)):
+            top = int(flat.argmax()) if flat.size else 0
+            if flat.size and flat[top] > gains[node]:
+                gains[node] = flat[top]
+                f, k = divmod(top, gain.shape[2])
+                best[node] = (f, k + 1, missing_left, *(float(x[node, f, k]) for x in (lg, lh, rg, rh)))
+    return best
 
 
 class PairwiseRanker:
@@ -267,147 +306,142 @@ class PairwiseRanker:
 
     def fit(self, df: DataFrame) -> RankerModel:
         """Train one model on all rows of ``df``."""
-        return self._train(df, None, 1)[0]
+        return self.fit_labels(df, [self.label_col])[0]
 
     def fit_folds(self, df: DataFrame, fold_col: str, n_folds: int) -> list[RankerModel]:
-        """Train ``n_folds`` models at once; model ``m`` learns from the rows whose
-        ``fold_col`` is not ``m``.  Every level of every model is built in the same
-        aggregation, so k models cost about as many Spark jobs as one."""
-        others = F.filter(F.sequence(F.lit(0), F.lit(n_folds - 1)), lambda m: m != F.col(fold_col))
-        return self._train(df.withColumn("_models", others), "_models", n_folds)
-
-    def _train(self, df: DataFrame, models_col: str | None, n_models: int) -> list[RankerModel]:
-        """Adaptive execution is paused meanwhile, because the loop runs hundreds
-        of small aggregations over pre-partitioned data where re-planning costs
-        more than it saves."""
-        spark = df.sparkSession
-        previous = {k: spark.conf.get(k, None) for k in (
-            "spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions",
-            "spark.sql.execution.arrow.pyspark.enabled")}
-        row_partitions = int(previous["spark.sql.shuffle.partitions"] or 200)
-        spark.conf.set("spark.sql.adaptive.enabled", "false")
-        # Histograms come back through Arrow, not row by row.
-        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
-        # Histograms are bounded by nodes x features x bins, so a few reducers suffice.
-        spark.conf.set("spark.sql.shuffle.partitions", str(min(row_partitions, self.params.histogram_partitions)))
-        try:
-            return self._fit(df, models_col, n_models, row_partitions)
-        finally:
-            for k, v in previous.items():
-                if v is None:
-                    spark.conf.unset(k)
-                else:
-                    spark.conf.set(k, v)
+        """Train ``n_folds`` models at once; model ``m`` learns from the rows whose ``fold_col`` is not ``m``."""
+        labels = {f"_label{m}": F.when(F.col(fold_col) != m, F.col(self.label_col)) for m in range(n_folds)}
+        return self.fit_labels(df.withColumns(labels), list(labels))
 
-    def _fit(self, df: DataFrame, models_col: str | None, n_models: int,
-             row_partitions: int) -> list[RankerModel]:
+    def fit_labels(self, df: DataFrame, label_cols: list[str]) -> list[RankerModel]:
+        """Train one model per label column at once, each on the rows whose label is not NULL.
+
+        ``df`` is read twice, so it should be a stored table.
+        """
         p = self.params
-        spark = df.sparkSession
-        checkpoint_dir(spark)
+        checkpoint_dir(df.sparkSession)
         cuts = self._cuts(df)
         n_bins = [len(c) + 1 for c in cuts]
-        n_feat = len(self.features)
-        bin_cols = [f"b{i}" for i in range(n_feat)]
-        model_id = F.explode(F.col(models_col)) if models_col else F.lit(0)
-        base = (df.select(F.col(self.group_col).alias("order_id"),
-                          F.col(self.label_col).cast("int").alias("label"), model_id.alias("model"),
-                          *[_bin_expr(f, c).alias(b) for f, c, b in zip(self.features, cuts, bin_cols)])
-                .repartition(row_partitions, "model", "order_id")
-                .withColumn("score", F.lit(0.0)))
-        rows = base.checkpoint(eager=True)
-        size = 2 ** (p.max_depth + 1) - 1
-        width = max(n_bins) + 1
-        models = [RankerModel(self.features, [], 0.0, {**p.__dict__}) for _ in range(n_models)]
-        stale: list[DataFrame] = []
-        hist_schema = "model int, node int, f int, b int, g double, h double"
-        for r in range(p.n_rounds):
-            cur = pairwise_gradients(rows).cache()
-            trees = []
-            for _ in range(n_models):
-                t = _empty_tree(size)
-                t["_bin_split"] = [0] * size
-                trees.append(t)
-            active = {m: {0: None} for m in range(n_models)}
-            for depth in range(p.max_depth + 1):
-                if not any(active.values()):
-                    break
-                if depth == p.max_depth:
-                    for m, nodes in active.items():
-                        for n, (g, h) in nodes.items():
-                            trees[m]["feature"][n] = -1
-                            trees[m]["value"][n] = -p.learning_rate * g / (h + p.reg_lambda)
-                    break
-                feat, ks, dl, _ = _tree_arrays(trees)
-
-                def partial_histograms(batches, feat=feat, ks=ks, dl=dl, depth=depth):
-                    cells = n_models * size * n_feat * width
-                    for pdf in batches:
-                        bins = pdf[bin_cols].to_numpy(np.int64)
-                        model = pdf["model"].to_numpy(np.int64)
-                        node = _route_bins(bins, model, feat, ks, dl, depth)
-                        idx = (((model * size + node)[:, None] * n_feat + np.arange(n_feat)) * width
-                               + bins + 1).ravel()
-                        cnt = np.bincount(idx, minlength=cells)
-                        g = np.bincount(idx, weights=np.repeat(pdf["g"].to_numpy(), n_feat), minlength=cells)
-                        h = np.bincount(idx, weights=np.repeat(pdf["h"].to_numpy(), n_feat), minlength=cells)
-                        nz = np.nonzero(cnt)[0]
-                        mn, rest = np.divmod(nz, n_feat * width)
-                        f, b = np.divmod(rest, width)
-                        m, n = np.divmod(mn, size)
-                        yield pd.DataFrame({"model": m.astype("int32"), "node": n.astype("int32"),
-                                            "f": f.astype("int32"), "b": (b - 1).astype("int32"),
-                                            "g": g[nz], "h": h[nz]})
-
-                hist = (cur.select("model", *bin_cols, "g", "h").mapInPandas(partial_histograms, hist_schema)
-                        .groupBy("model", "node", "f", "b").agg(F.sum("g").alias("g"), F.sum("h").alias("h"))
-                        .toPandas())
-                for m in range(n_models):
-                    if not active[m]:
-                        continue
-                    part = hist[(hist["model"] == m) & hist["node"].isin(list(active[m]))]
-                    splits = _best_splits(part, n_bins, p)
-                    nxt = {}
-                    tree = trees[m]
-                    for n in active[m]:
-                        g_tot, h_tot, best = splits.get(n, (0.0, 0.0, None))
-                        if best is None:
-                            tree["feature"][n] = -1
-                            tree["value"][n] = -p.learning_rate * g_tot / (h_tot + p.reg_lambda)
-                            continue
-                        f, k, miss_left, gl, hl, gr, hr = best
-                        tree["feature"][n] = f
-                        tree["_bin_split"][n] = k
-                        tree["threshold"][n] = cuts[f][k - 1]
-                        tree["default_left"][n] = miss_left
-                        nxt[2 * n + 1] = (gl, hl)
-                        nxt[2 * n + 2] = (gr, hr)
-                    active[m] = nxt
-            feat, ks, dl, val = _tree_arrays(trees)
-            depth = p.max_depth
-
-            def advance(batches, feat=feat, ks=ks, dl=dl, val=val):
-                for pdf in batches:
-                    model = pdf["model"].to_numpy(np.int64)
-                    node = _route_bins(pdf[bin_cols].to_numpy(np.int64), model, feat, ks, dl, depth)
-                    pdf["score"] = pdf["score"].to_numpy() + val[model, node]
-                    yield pdf
-
-            new_rows = rows.mapInPandas(advance, rows.schema)
-            if (r + 1) % p.checkpoint_every == 0:
-                new_rows = new_rows.checkpoint(eager=True)
-                cur.unpersist()
-                cur = None
-            for old in stale:
-                old.unpersist()
-            stale = [x for x in (cur,) if x is not None]
-            rows = new_rows
-            for m in range(n_models):
-                del trees[m]["_bin_split"]
-                models[m].trees.append(trees[m])
-        for old in stale:
+        blocks, tasks = self._blocks(df, label_cols, cuts)
+        blocks = blocks.checkpoint()
+        models = [RankerModel(self.features, [], 0.0, {**p.__dict__}) for _ in label_cols]
+        cached: list[DataFrame] = []
+        trees: list[dict] = []
+        for done in range(p.n_rounds):
+            if trees:
+                blocks = blocks.mapInPandas(self._advance(trees), _BLOCK)
+                if done % p.checkpoint_every == 0:
+                    blocks = blocks.checkpoint()
+                    while cached:
+                        cached.pop().unpersist()
+                else:
+                    cached.append(blocks.cache())
+            trees = self._grow(blocks, tasks, cuts, n_bins, len(models))
+            while len(cached) > 1:
+                cached.pop(0).unpersist()
+            for model, tree in zip(models, trees, strict=True):
+                model.trees.append({k: v for k, v in tree.items() if k != "split_bin"})
+        for old in cached:
             old.unpersist()
         return models
 
+    def _blocks(self, df: DataFrame, label_cols: list[str], cuts: list[list[float]]) -> tuple[DataFrame, int]:
+        """Binned rows packed into blocks of whole orders, and the number of tasks they are dealt to."""
+        least, most = _TASK_ROWS
+        rows = df.count()
+        tasks = max(1, min(df.sparkSession.sparkContext.defaultParallelism, rows // least), -(-rows // most))
+        bins = [f"b{i}" for i in range(len(cuts))]
+        labels = [f"l{i}" for i in range(len(label_cols))]
+        binned = df.select(F.col(self.group_col).alias("group"),
+                           *[F.coalesce(F.col(c).cast("int"), F.lit(-1)).alias(a) for c, a in zip(label_cols, labels)],
+                           *[_bin_expr(f, c).alias(b) for f, c, b in zip(self.features, cuts, bins)])
+
+        def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for table in _whole_orders(batches, "group"):
+                n = len(table)
+                block = _Block(np.flatnonzero(_begins(table["group"])).astype(np.int32),
+                               table[bins].to_numpy(np.uint8), table[labels].to_numpy(np.int8).T,
+                               np.zeros((len(labels), n)), np.empty(0))
+                yield block.with_scores(block.scores).pack()
+
+        return binned.repartition(tasks, "group").sortWithinPartitions("group").mapInPandas(pack, _BLOCK), tasks
+
+    def _advance(self, trees: list[dict]) -> Callable:
+        """Adds what the newest trees say to the scores, and renews the gradients."""
+        depth = self.params.max_depth
+
+        def advance(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for row in batch.itertuples():
+                    block = _Block.unpack(row, len(trees))
+                    gained = [np.asarray(t["value"])[_route(block.bins, t, depth)] for t in trees]
+                    yield block.with_scores(block.scores + np.stack(gained)).pack()
+
+        return advance
+
+    def _histograms(self, blocks: DataFrame, tasks: int, trees: list[dict], depth: int, width: int) -> np.ndarray:
+        """Sums of gradients and Hessians by model, node of level ``depth``, feature and bin."""
+        n_feat, first, nodes = len(self.features), 2 ** depth - 1, 2 ** depth
+        shape = (len(trees), 2, nodes, n_feat, width)
+
+        def total(parts: Iterator[np.ndarray]) -> Iterator[pd.DataFrame]:
+            found = sum(parts, np.zeros(shape))
+            yield pd.DataFrame({"part": [found.tobytes()]})
+
+        def of_block(block: _Block) -> np.ndarray:
+            out = np.zeros(shape)
+            for m, tree in enumerate(trees):
+                node = _route(block.bins, tree, depth) - first
+                used = np.flatnonzero((node >= 0) & (block.gradients[m, 1] > 0))
+                cell = ((node[used, None] * n_feat + np.arange(n_feat)) * width + block.bins[used]).ravel()
+                for i in range(2):
+                    weights = np.repeat(block.gradients[m, i, used], n_feat)
+                    out[m, i] = np.bincount(cell, weights, nodes * n_feat * width).reshape(shape[2:])
+            return out
+
+        def own(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            return total(of_block(_Block.unpack(row, len(trees))) for b in batches for row in b.itertuples())
+
+        def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            return total(np.frombuffer(p).reshape(shape) for b in batches for p in b["part"])
+
+        parts = blocks.mapInPandas(own, "part binary")
+        if tasks > _DIRECT_TASKS:
+            parts = parts.repartition(_MERGING_TASKS).mapInPandas(merged, "part binary")
+        return sum((np.frombuffer(r["part"]).reshape(shape) for r in parts.collect()), np.zeros(shape))
+
+    def _grow(self, blocks: DataFrame, tasks: int, cuts: list[list[float]], n_bins: list[int],
+              n_models: int) -> list[dict]:
+        """One tree per model, from the gradients in ``blocks``."""
+        p = self.params
+        size = 2 ** (p.max_depth + 1) - 1
+        trees = [_empty_tree(size) | {"split_bin": [0] * size} for _ in range(n_models)]
+        growing: list[dict] = [{0: None} for _ in trees]  # node: its sums, which its parent's split gave
+        for depth in range(p.max_depth):
+            if not any(growing):
+                break
+            sums = self._histograms(blocks, tasks, trees, depth, max(n_bins) + 1)
+            for tree, open_nodes, (g, h) in zip(trees, growing, sums, strict=True):
+                splits = _best_splits(g, h, n_bins, p)
+                for node in list(open_nodes):
+                    at = node - 2 ** depth + 1
+                    split, known = splits[at], open_nodes.pop(node)
+                    if split is None:
+                        self._end(tree, node, *(known or (g[at, 0].sum(), h[at, 0].sum())))
+                        continue
+                    f, last, missing_left, *sides = split
+                    tree["feature"][node], tree["split_bin"][node] = f, last
+                    tree["threshold"][node], tree["default_left"][node] = cuts[f][last - 1], missing_left
+                    open_nodes |= {2 * node + 1: tuple(sides[:2]), 2 * node + 2: tuple(sides[2:])}
+        for tree, open_nodes in zip(trees, growing, strict=True):
+            for node, known in open_nodes.items():
+                self._end(tree, node, *(known or (0.0, 0.0)))
+        return trees
+
+    def _end(self, tree: dict, node: int, g: float, h: float) -> None:
+        tree["feature"][node] = -1
+        tree["value"][node] = float(-self.params.learning_rate * g / (h + self.params.reg_lambda))
+
 
 def linear_model_scores(df: DataFrame, weights: dict[str, float], output: str = "score") -> DataFrame:
     """Score with a linear model; a NULL feature contributes 0."""

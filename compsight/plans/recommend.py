@@ -197,11 +197,10 @@ def precision_at_k(spark: SparkSession, folder: str) -> DataFrame:
     return precision_from_ranks(ranked(spark, folder))
 
 
-def ndcg(spark: SparkSession, folder: str) -> DataFrame:
-    """Per order: DCG of the model ranking, DCG of the ideal ranking and their ratio."""
-    r = ranked(spark, folder)
+def order_ndcg(ranks: DataFrame) -> DataFrame:
+    """Per order: DCG of the ranking, DCG of the ideal ranking and their ratio."""
     ideal = Window.partitionBy("order_id").orderBy(F.desc("is_comp"), "role_order", "pos")
-    r = r.withColumn("ideal_rank", F.row_number().over(ideal))
+    r = ranks.withColumn("ideal_rank", F.row_number().over(ideal))
     gain = F.col("is_comp") / F.log2(F.col("rank") + 1)
     ideal_gain = F.col("is_comp") / F.log2(F.col("ideal_rank") + 1)
     out = r.groupBy("order_id").agg(F.sum(gain).alias("dcg"), F.sum(ideal_gain).alias("idcg"),
@@ -209,9 +208,14 @@ def ndcg(spark: SparkSession, folder: str) -> DataFrame:
     return out.withColumn("ndcg", F.when(F.col("idcg") > 0, F.col("dcg") / F.col("idcg")))
 
 
+def ndcg(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalised discounted cumulative gain of each order's model ranking."""
+    return order_ndcg(ranked(spark, folder))
+
+
 def cross_validate(spark: SparkSession, folder: str, n_folds: int = 3, seed: int = 42,
                    params: RankerParams | None = None) -> DataFrame:
-    """Train on all folds but one and report precision at 1 and 3 on the held-out orders.
+    """Train on all folds but one and report precision at 1 and 3 and mean NDCG on the held-out orders.
 
     Folds are chosen by a seeded hash of the order id, so an order's
     candidates stay together.  All fold models are grown in the same
@@ -226,7 +230,9 @@ def cross_validate(spark: SparkSession, folder: str, n_folds: int = 3, seed: int
         p = precision_from_ranks(held).groupBy("n_orders").agg(
             F.max(F.when(F.col("k") == 1, F.col("precision"))).alias("precision_at_1"),
             F.max(F.when(F.col("k") == 3, F.col("precision"))).alias("precision_at_3"))
-        part = p.select(F.lit(f).alias("fold"), "n_orders", "precision_at_1", "precision_at_3")
+        gain = order_ndcg(held).agg(F.avg("ndcg").alias("ndcg"))  # a single row
+        part = p.crossJoin(F.broadcast(gain)).select(
+            F.lit(f).alias("fold"), "n_orders", "precision_at_1", "precision_at_3", "ndcg")
         results = part if results is None else results.unionByName(part)
     return results
 

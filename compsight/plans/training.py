@@ -60,8 +60,9 @@ WHERE fb.verdict IS DISTINCT FROM 0"""
 
 def stratified_split(spark: SparkSession, folder: str, test_fraction: float = 0.2,
                      seed: int = 42) -> DataFrame:
-    rows = labelled(spark, folder).select("order_id", "match_key", "is_comp")
-    return S.stratified_split(rows, "is_comp", test_fraction, seed)
+    out = fresh_dir(spark, "labels")
+    labelled(spark, folder).select("order_id", "match_key", "is_comp").write.parquet(out)
+    return S.stratified_split(spark.read.parquet(out), "is_comp", test_fraction, seed)
 
 
 def shuffle_labels(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:

@@ -5,11 +5,15 @@ from __future__ import annotations
 import tempfile
 
 import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from compsight.operators.labels import training_table
-from compsight.operators.pairs import FEATURES
-from compsight.operators.ranking import PairwiseRanker, RankerModel, RankerParams
+from compsight.operators.pairs import FEATURES, MODEL_FEATURES
+from compsight.operators import ranking
+from compsight.operators.ranking import PairwiseRanker, RankerModel, RankerParams, pair_gradients
+from compsight.plans.evaluation import holdout_precision, split_runs
 from compsight.plans.recommend import precision_from_ranks, rank_by_score
 from compsight.plans.training import training_rows
 
@@ -28,7 +32,7 @@ def _pairwise_loss(scored) -> float:
     for _, g in pdf.groupby("order_id"):
         pos = g[g.is_comp == 1].score.to_numpy()
         neg = g[g.is_comp == 0].score.to_numpy()
-        loss += float(np.exp(neg[None, :] - pos[:, None]).sum())
+        loss += float(np.log1p(np.exp(neg[None, :] - pos[:, None])).sum())
     return loss
 
 
@@ -55,3 +59,67 @@ def test_fold_models_are_trained_together(spark, small_folder):
     assert len(models) == 3 and all(len(m.trees) == 2 for m in models)
     held = [rank_by_score(m.transform(t.filter(F.col("fold") == f))).count() for f, m in enumerate(models)]
     assert sum(held) == t.count()
+
+
+@pytest.mark.parametrize("pairs_at_once", [1, 7, 1000])
+def test_gradients_match_all_pairs(monkeypatch, pairs_at_once):
+    monkeypatch.setattr(ranking, "_PAIRS_AT_ONCE", pairs_at_once)
+    r = np.random.default_rng(pairs_at_once)
+    for _ in range(50):
+        sizes = r.integers(1, 9, size=r.integers(1, 6))
+        starts, n = np.cumsum(sizes) - sizes, sizes.sum()
+        scores, labels = r.normal(size=n) * 3, r.integers(-1, 2, size=n)
+        want = np.zeros((2, n))
+        for first, size in zip(starts, sizes):
+            for i in range(first, first + size):
+                for j in range(first, first + size):
+                    if labels[i] == 1 and labels[j] == 0:
+                        wrong = 1 / (1 + np.exp(scores[i] - scores[j]))
+                        want[:, i] += -wrong, wrong * (1 - wrong)
+                        want[:, j] += wrong, wrong * (1 - wrong)
+        assert np.allclose(pair_gradients(scores, labels, starts), want)
+
+
+def test_blocks_hold_whole_orders(monkeypatch):
+    monkeypatch.setattr(ranking, "BLOCK_ROWS", 10)
+    orders = [name for name, n in (("a", 3), ("b", 25), ("c", 4), ("d", 9), ("e", 1)) for _ in range(n)]
+    batches = [pd.DataFrame({"o": orders[i:i + 4], "i": range(i, min(i + 4, len(orders)))}) for i in range(0, 42, 4)]
+    blocks = list(ranking._whole_orders(iter(batches), "o"))
+    assert [i for b in blocks for i in b["i"]] == list(range(42)) and len(blocks) >= 2
+    assert sum(b["o"].nunique() for b in blocks) == 5
+
+
+def preferences(spark, orders: int):
+    """Made-up orders of eight candidates each, of which the two with the smallest feature are comps."""
+    r = np.random.default_rng(8)
+    rows = []
+    for o in range(orders):
+        x = r.normal(size=8)
+        rows += [(f"o{o}", f"k{i}", 0, i, int(x[i] <= sorted(x)[1]), float(x[i])) for i in range(8)]
+    table = spark.createDataFrame(
+        rows, "order_id string, match_key string, role_order int, pos int, is_comp int, x double")
+    return table.withColumns({f: F.col("x") if i == 3 else F.lit(None).cast("double")
+                              for i, f in enumerate(MODEL_FEATURES)}).drop("x")
+
+
+def test_held_out_candidates_beat_the_shuffled_control(spark):
+    table = preferences(spark, 150)
+    before = spark.conf.getAll
+    got = {(r["labels"], r["k"]): r for r in holdout_precision(
+        spark, table, RankerParams(n_rounds=12, max_depth=3, checkpoint_every=5)).collect()}
+    assert set(got) == {("true", 1), ("true", 3), ("shuffled", 1), ("shuffled", 3)}
+    for k in (1, 3):
+        assert got["true", k].precision > got["shuffled", k].precision
+    for r in got.values():
+        assert r["total"] == r["k"] * r["n_orders"] and r["precision"] == r["correct"] / r["total"]
+    assert got["true", 3].correct >= got["true", 1].correct
+    assert spark.conf.getAll == before
+
+
+def test_runs_split_by_their_own_labels(spark):
+    runs = split_runs(spark, preferences(spark, 40))
+    for run in ("true", "shuffled"):
+        n = {(r[0], r[1]): r[2] for r in runs.groupBy(f"{run}_label", f"{run}_test").count().collect()}
+        assert n == {(0, False): 192, (0, True): 48, (1, False): 64, (1, True): 16}
+    per_order = runs.groupBy("order_id").agg(F.sum("true_label") - F.sum("shuffled_label")).collect()
+    assert {r[1] for r in per_order} == {0}

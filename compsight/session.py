@@ -68,3 +68,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def empty_files(spark: SparkSession, path: str) -> list[str]:
+    """Data files without content under a file or folder."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(p, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        if file.getLen() == 0 and file.getPath().getName()[0] not in "._":
+            found.append(file.getPath().toString())
+    return found

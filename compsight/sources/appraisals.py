@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import empty_files
 from ..tables import APPRAISAL_DOC_ITEM, APPRAISAL_SCHEMA
 
 _APPRAISALS_AT_ONCE = 500
@@ -93,7 +94,7 @@ def scan_appraisal_documents(spark: SparkSession, folder: str, layout: str = "do
     if layout not in LAYOUTS:
         raise ValueError(f"unknown layout: {layout}")
     whole = layout == "document_per_file"
-    if whole:  # unlike the text source, this one also lists empty files
+    if whole:
         texts = spark.read.format("binaryFile").load(folder).select(F.col("path").alias("file_path"),
                                                                     F.col("content").alias("value"))
     else:
@@ -106,7 +107,10 @@ def scan_appraisal_documents(spark: SparkSession, folder: str, layout: str = "do
                 while part := list(islice(found, _APPRAISALS_AT_ONCE)):
                     yield pd.DataFrame([(path, *row) for row in part], columns=["path", "document", "text", "problem"])
 
-    parts = texts.mapInPandas(split, "path string, document bigint, text string, problem string")
+    schema = "path string, document bigint, text string, problem string"
+    parts = texts.mapInPandas(split, schema)
+    if whole and (empty := empty_files(spark, folder)):  # Spark's sources pass over them
+        parts = parts.union(spark.createDataFrame([(path, 0, None, "no document") for path in empty], schema))
     item = T.StructType([*APPRAISAL_DOC_ITEM.fields, T.StructField("_unread", T.StringType())])
     parsed = parts.withColumn("a", F.from_json("text", item, {"columnNameOfCorruptRecord": "_unread"}))
     odd = F.col("problem").isNull() & (F.col("a").isNull() | F.col("a._unread").isNotNull())

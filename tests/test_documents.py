@@ -39,7 +39,8 @@ def test_all_documents_of_a_file_are_read(spark, tmp_path):
 
 @pytest.mark.parametrize("text,problem", [
     ("", "no document"), (" \n ", "no document"), ("[1, 2]", "neither"), ('{"other": []}', "neither"),
-    ('{"appraisals": null}', "neither"), ('{"appraisals": [{"orderID": "9", "subj', "no JSON"), ("plain text", "no JSON"),
+    ('{"appraisals": null}', "neither"), ('{"appraisals": [{"orderID": "9", "subj', "no JSON"),
+    ("plain text", "no JSON"),
     ('{"appraisals": [{"orderID": "9", "subject": ["a list"]}]}', "another form")])
 def test_unreadable_documents_are_reported(spark, tmp_path, text, problem):
     (tmp_path / "bad.json").write_text(text)
@@ -69,7 +70,8 @@ def test_documents_are_cleaned_into_documents(spark, tmp_path):
     written = [json.loads(line) for p in (out / "documents").glob("part-*") for line in p.read_text().splitlines()]
     (first,) = [a for d in written for a in d["appraisals"] if a["orderID"] == "1"]
     assert first["comps"][0] is None and first["properties"] == []
-    kept = {k: first["comps"][1][k] for k in ("address", "sale_date", "bed_count", "lot_size", "num_beds", "age", "gla")}
+    names = ("address", "sale_date", "bed_count", "lot_size", "num_beds", "age", "gla")
+    kept = {k: first["comps"][1][k] for k in names}
     assert kept == {"address": "2 Elm St", "sale_date": "Apr/11/2025", "bed_count": "3+1", "lot_size": "6000",
                     "num_beds": 4, "age": 35, "gla": 1496}
     got = {(r.order_id, r.role, r.pos): r for r in cleaned_document_records(spark, str(out / "documents")).collect()}
@@ -84,7 +86,8 @@ def test_dates_don_t_depend_on_the_time_zone(spark, zone):
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", zone)
     try:
-        dates = spark.createDataFrame([("2025-03-09T02:30:00",), ("10/21/2018",), ("Nov 4, 2018",), ("2025-02-30",)], "d string")
+        rows = [("2025-03-09T02:30:00",), ("10/21/2018",), ("Nov 4, 2018",), ("2025-02-30",)]
+        dates = spark.createDataFrame(rows, "d string")
         got = [r[0] for r in dates.select(parse_date(F.col("d")).cast("string")).collect()]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)

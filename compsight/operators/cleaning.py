@@ -63,27 +63,31 @@ def _cleaned_element(role: str, element: Column) -> Column:
         source = RECORD_FIELDS[name][place]
         return F.lit(None).cast("string") if source is None else element[source]
 
-    date = parse_date(raw("date_raw"))
-    baths = parse_baths(raw("baths_raw"), raw("full_raw"), raw("half_raw"))
-    cleaned = {
-        "subject_age" if role == "subject" else "age": parse_age(raw("age_raw"), date),
-        "gla": parse_living_area(raw("gla_raw")),
-        "lot_size_sf": parse_lot_size(raw("lot_raw")),
-        "room_count": parse_count(raw("rooms_raw")),
-        "num_beds": parse_count(raw("beds_raw")),
-        "bath_score": baths["bath_score"],
-        "num_full_baths": baths["full_baths"],
-        "num_half_baths": baths["half_baths"],
-    }
-    if role == "subject":
-        cleaned["effective_age"] = parse_age(raw("effective_age_raw"), date)
-    else:
-        cleaned["sale_price"] = parse_price(raw("price_raw"))
-    if role == "comp":
-        cleaned["distance_to_subject_km"] = parse_reported_distance(raw("distance_raw"))
-    fields = (SUBJECT_FIELDS, COMP_FIELDS, LISTING_FIELDS)[place]
-    return F.when(element.isNotNull(), F.struct(*[element[f].alias(f) for f in fields if f not in cleaned],
-                                                *[value.alias(name) for name, value in cleaned.items()]))
+    def with_values(parsed: Column) -> Column:
+        cleaned = {
+            "subject_age" if role == "subject" else "age": parse_age(raw("age_raw"), parsed["date"]),
+            "gla": parse_living_area(raw("gla_raw")),
+            "lot_size_sf": parse_lot_size(raw("lot_raw")),
+            "room_count": parse_count(raw("rooms_raw")),
+            "num_beds": parse_count(raw("beds_raw")),
+            "bath_score": parsed["baths"]["bath_score"],
+            "num_full_baths": parsed["baths"]["full_baths"],
+            "num_half_baths": parsed["baths"]["half_baths"],
+        }
+        if role == "subject":
+            cleaned["effective_age"] = parse_age(raw("effective_age_raw"), parsed["date"])
+        else:
+            cleaned["sale_price"] = parse_price(raw("price_raw"))
+        if role == "comp":
+            cleaned["distance_to_subject_km"] = parse_reported_distance(raw("distance_raw"))
+        fields = (SUBJECT_FIELDS, COMP_FIELDS, LISTING_FIELDS)[place]
+        return F.struct(*[element[f].alias(f) for f in fields if f not in cleaned],
+                        *[value.alias(name) for name, value in cleaned.items()])
+
+    # Within a list nothing is shared between expressions, so what several fields need is parsed once up front.
+    shared = F.struct(parse_date(raw("date_raw")).alias("date"),
+                      parse_baths(raw("baths_raw"), raw("full_raw"), raw("half_raw")).alias("baths"))
+    return F.when(element.isNotNull(), F.transform(F.array(shared), with_values)[0])
 
 
 def clean_appraisals(appraisals: DataFrame) -> DataFrame:

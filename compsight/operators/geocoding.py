@@ -58,11 +58,6 @@ def uncached_addresses(needed: DataFrame, cache: DataFrame, retry_failed: bool =
     return joined.filter(keep).select("check_key", in_cache.alias("in_cache"))
 
 
-def geocoding_needed(uncached: DataFrame) -> bool:
-    """Whether any address needs a lookup (stops at the first row found)."""
-    return not uncached.isEmpty()
-
-
 def scan_address_worklist(lines: DataFrame) -> DataFrame:
     """Non-blank worklist lines, trimmed and lower-cased; repeats kept."""
     t = strip(F.col("line"))

@@ -19,6 +19,11 @@ SUBJECT_ATTRIBUTES = ["address", "date", "age", "effective_age", "gla", "lot_siz
                       "lat", "lon", "town", "match_key"]
 
 
+def write_counts(spark: SparkSession, counts: dict[str, int], path: str) -> None:
+    """Store the figures that a run reports: one row per count."""
+    spark.createDataFrame(list(counts.items()), "count string, n bigint").write.mode("overwrite").parquet(path)
+
+
 def current(spark: SparkSession, folder: str) -> DataFrame:
     return R.current_appraisals(read_table(spark, folder, "appraisals"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import labels as L
@@ -10,9 +10,10 @@ from ..operators import pairs as P
 from ..operators.geocoding import needed_addresses as needed_op
 from ..operators.geocoding import uncached_addresses as uncached_op
 from ..operators.records import flatten_records
+from ..session import fresh_dir
 from ..tables import read_table
 from . import sqltext as q
-from .common import cleaned_records, current, pairs
+from .common import cleaned_records, current, pairs, write_counts
 
 KEY = ["order_id", "role", "pos"]
 
@@ -42,8 +43,20 @@ NEEDED_ADDRESSES_SQL = f"WITH {q.RECORDS_CTE} SELECT DISTINCT {q.check_key('addr
 
 
 def uncached_addresses(spark: SparkSession, folder: str, retry_failed: bool = False) -> DataFrame:
+    """Addresses that have to be looked up, as written by :func:`run_uncached`."""
+    out = fresh_dir(spark, "uncached")
+    run_uncached(spark, folder, out, retry_failed)
+    return spark.read.parquet(f"{out}/addresses")
+
+
+def run_uncached(spark: SparkSession, folder: str, out_dir: str, retry_failed: bool = False) -> bool:
+    """Write the addresses to look up and their number; returns whether any geocoding is needed at all."""
+    counted = Observation()
     needed = needed_op(flatten_records(current(spark, folder)))
-    return uncached_op(needed, read_table(spark, folder, "geocode_cache"), retry_failed)
+    found = uncached_op(needed, read_table(spark, folder, "geocode_cache"), retry_failed)
+    found.observe(counted, F.count("*").alias("to_look_up")).write.mode("overwrite").parquet(f"{out_dir}/addresses")
+    write_counts(spark, counted.get, f"{out_dir}/counts")
+    return counted.get["to_look_up"] > 0
 
 
 UNCACHED_ADDRESSES_SQL = f"""WITH {q.RECORDS_CTE}, {q.CACHE_KEYS_CTE},

@@ -488,7 +488,7 @@ def recommend_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     from .geocode import run_geocode_refresh
     cache_dir = fresh_dir(spark, "geocode-cache")
     run_geocode_refresh(spark, folder, cache_dir)
-    cache = spark.read.parquet(cache_dir).select("address", "lat", "lon")
+    cache = spark.read.parquet(f"{cache_dir}/cache").select("address", "lat", "lon")
     cands = stored_candidates(spark, folder, "end-to-end", log=read_table(spark, folder, "feedback_log"),
                               cache=cache)
     stored_model(spark, folder, "end-to-end", candidates=cands)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from compsight.plans import geocode, ingest, io, reports, training
+from compsight.plans import features, geocode, ingest, io, reports, training
 from compsight.streaming import jobs as streaming
+from compsight.tables import GEOCODE_CACHE_SCHEMA
 
 from .conftest import assert_same
 
@@ -30,6 +31,19 @@ def test_job_matches_sql(spark, folder, job, sql):
     assert_same(job(spark, folder), folder, sql)
 
 
+def test_geocoding_runs_report_their_counts(spark, small_folder, tmp_path):
+    assert features.run_uncached(spark, small_folder, str(tmp_path / "u"))
+    counts = {r[0]: r[1] for r in spark.read.parquet(str(tmp_path / "u" / "counts")).collect()}
+    assert counts == {"to_look_up": spark.read.parquet(str(tmp_path / "u" / "addresses")).count()}
+
+    cache = spark.createDataFrame([("a", 1.0, 2.0), ("b", None, None)], GEOCODE_CACHE_SCHEMA)
+    fresh = spark.createDataFrame([("a", 9.0, 9.0), ("b", 3.0, 4.0), ("c", None, None)], GEOCODE_CACHE_SCHEMA)
+    merged, added = geocode.run_cache_upsert(spark, cache, fresh, str(tmp_path / "c"))
+    assert added == 2 and merged.count() == 3
+    counts = {r[0]: r[1] for r in spark.read.parquet(str(tmp_path / "c" / "counts")).collect()}
+    assert counts == {"cache_rows": 3, "added": 2}
+
+
 def test_missing_cache_document_reads_empty(spark):
     import tempfile
 

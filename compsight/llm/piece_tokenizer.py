@@ -27,7 +27,7 @@ from ..tables import read_table
 from .columns import only
 
 MODEL_FILE = "piece_bpe_32k.model"
-REMEMBERED_WORDS = 1_000_000  # in each worker
+REMEMBERED_WORDS = 250_000  # in each worker
 
 _SPACE = "▁"
 _OWN_SPACE = "\ud800"  # stands for the space sign where a text itself has it; no valid text holds a surrogate

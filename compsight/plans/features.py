@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import labels as L
@@ -51,12 +51,12 @@ def uncached_addresses(spark: SparkSession, folder: str, retry_failed: bool = Fa
 
 def run_uncached(spark: SparkSession, folder: str, out_dir: str, retry_failed: bool = False) -> bool:
     """Write the addresses to look up and their number; returns whether any geocoding is needed at all."""
-    counted = Observation()
     needed = needed_op(flatten_records(current(spark, folder)))
     found = uncached_op(needed, read_table(spark, folder, "geocode_cache"), retry_failed)
-    found.observe(counted, F.count("*").alias("to_look_up")).write.mode("overwrite").parquet(f"{out_dir}/addresses")
-    write_counts(spark, counted.get, f"{out_dir}/counts")
-    return counted.get["to_look_up"] > 0
+    found.write.mode("overwrite").parquet(f"{out_dir}/addresses")
+    to_look_up = spark.read.parquet(f"{out_dir}/addresses").count()
+    write_counts(spark, {"to_look_up": to_look_up}, f"{out_dir}/counts")
+    return to_look_up > 0
 
 
 UNCACHED_ADDRESSES_SQL = f"""WITH {q.RECORDS_CTE}, {q.CACHE_KEYS_CTE},

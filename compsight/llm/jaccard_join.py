@@ -1,20 +1,24 @@
 """Near duplicates: groups of documents linked by the Jaccard similarity of their word shingles.
 
-The space of documents is cut into regions so that linked documents always have
-a region in common.  Unrelated texts are all about as far apart as can be, so
-regions around chosen documents wouldn't separate them.  The regions follow from
-the sets instead.  Linked sets of about ``n`` shingles differ in a few of them
-at most, say ``d``.  If the shingles are dealt into ``d + 1`` classes by hash, one
-class at least is the same in both sets.  So each class, with what a set has in
-it, is a region.  Sets are dealt with others of about their size, and also with
-the next smaller ones, as links reach across that border.  In small sets classes
-would often be empty; there the regions are the sets' first shingles in a common
-order, as many as a linked set can't all lack.
-
-Regions that have a document in common are joined together.  A group of regions
-that is too large for a task is cut again, into blocks, and every pair of its
-blocks is compared.  All comparisons are exact, and each returns no more links
-than it has documents, however many pairs are linked.
+One minus the similarity is a distance that keeps the triangle inequality, so a
+few documents, the pivots, can tell which others can't be linked.  That fails
+for unrelated texts, which are all as far from any pivot as can be.  A first step
+sets these apart: linked sets of about ``n`` shingles differ in a few of them at
+most, say ``d``, so if the shingles are dealt into ``d + 1`` classes by hash, one
+class at least is the same in both sets.  Each class, with what a set has in it,
+is a key.  Sets are dealt with others of about their size, and also with the next
+smaller ones, as links reach across that border.  In small sets classes would
+often be empty; there the keys are the sets' first shingles in a common order, as
+many as a linked set can't all lack.  All keys are sorted across the cluster, and
+documents that meet under a key form a group.
+
+Small groups are compared in one task.  In larger ones each document belongs to
+the region of its nearest pivot.  Documents that are linked to that pivot are
+joined by it and need no comparison with each other.  The others are compared
+with all regions within reach: two blocks of documents are left apart if some
+pivot is farther from all of one than from all of the other, by more than a link
+can span.  All comparisons are exact, and each returns fewer links than it has
+documents, however many pairs are linked.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
@@ -32,8 +36,11 @@ from .columns import only
 from .components import connected_components
 
 SMALL_SET = 64
-BLOCK_DOCS = 64
-_COLUMNS = 1 << 14
+# Shingles that are compared at a time, each document counting for DOCUMENT_WEIGHT more.
+BLOCK_WEIGHT = 200_000
+DOCUMENT_WEIGHT = 200
+PIVOTS = 16
+_COLUMNS = 1 << 12
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -111,30 +118,182 @@ def _described(texts: DataFrame, size: int, percent: int) -> DataFrame:
             .withColumn("doc_id", F.when(F.col("named"), F.col("doc_id"))).drop("named"))
 
 
-def links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that join up all documents of these that are connected: one less than each connected group has."""
+def similarity(sets: list[np.ndarray], rows: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distances of the first ``rows`` sets from all sets, and which of them are linked."""
     _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     shared = times[column] > 1
     order = np.argsort(column[shared], kind="stable")
     row, column = row[shared][order], np.unique(column[shared][order], return_inverse=True)[1]
-    both = np.zeros((len(sets), len(sets)), np.float32)
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+    both = np.zeros((rows, len(sets)), np.float32)
+    last = int(column[-1]) + 1 if len(column) else 0
+    for start in range(0, last, _COLUMNS):
         low, high = np.searchsorted(column, (start, start + _COLUMNS))
-        held = np.zeros((len(sets), _COLUMNS), np.float32)
+        held = np.zeros((len(sets), min(_COLUMNS, last - start)), np.float32)
         held[row[low:high], column[low:high] - start] = 1
-        both += held @ held.T
+        both += held[:rows] @ held.T
     size = np.array([len(s) for s in sets], np.int64)
     both = both.astype(np.int64)
-    linked = 100 * both >= percent * (size[:, None] + size - both)
-    found, group = [], np.arange(len(sets))
-    for a, b in np.argwhere(np.triu(linked, 1)):
-        if group[a] != group[b]:
-            found.append((int(ids[a]), int(ids[b])))
-            group[group == group[b]] = group[a]
+    union = size[:rows, None] + size - both
+    return 1 - both / union, 100 * both >= percent * union
+
+
+def spanning(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Links that join up all that is connected: one less than each connected group has members."""
+    found, left = [], np.ones(len(linked), bool)
+    for first in range(len(linked)):
+        queue = [first] if left[first] else []
+        left[first] = False
+        while queue:
+            at = queue.pop()
+            new = np.flatnonzero(linked[at] & left).tolist()
+            left[new] = False
+            queue += new
+            found += [(at, other) for other in new]
     return found
 
 
+def links(ids: np.ndarray, sets: list[np.ndarray], rows: int, percent: int) -> list[tuple[int, int]]:
+    """Enough links between the first ``rows`` documents and all of these to show which are connected."""
+    linked = np.zeros((len(sets), len(sets)), bool)
+    linked[:rows] = similarity(sets, rows, percent)[1]
+    linked[:, :rows] |= linked[:rows].T
+    return [(int(ids[a]), int(ids[b])) for a, b in spanning(linked)]
+
+
+def _meetings(spark: SparkSession, keys: DataFrame, path: str) -> DataFrame:
+    """Links ``u``, ``v`` that join up the documents under each key.
+
+    Keys are sorted over all partitions, so that one that a large part of all
+    documents share spreads over several.  Each partition links its documents to
+    the first it has under their key, and names the firsts under its outermost
+    keys, which may go on in the partitions beside it.
+    """
+    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = None
+        for batch in batches:
+            key, doc = batch["key"].to_numpy(), batch["doc_id"].to_numpy()
+            if not len(key):
+                continue
+            begins = np.concatenate(([True], key[1:] != key[:-1]))
+            first = doc[np.maximum.accumulate(np.where(begins, np.arange(len(key)), 0))]
+            if last is None:
+                yield pd.DataFrame({"u": doc[:1], "v": doc[:1], "edge": key[:1]})
+            elif last[0] == key[0]:
+                first[:int(np.argmin(key == key[0])) or len(key)] = last[1]
+            last = key[-1], first[-1]
+            met = pd.DataFrame({"u": doc, "v": first})[doc != first].drop_duplicates()
+            yield met.assign(edge=pd.array([None] * len(met), dtype="Int64"))
+        if last is not None:
+            yield pd.DataFrame({"u": [last[1]], "v": [last[1]], "edge": [last[0]]})
+
+    (keys.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
+     .mapInPandas(meet, "u bigint, v bigint, edge bigint").write.parquet(f"{path}/meetings"))
+    met = spark.read.parquet(f"{path}/meetings")
+    edges = met.where("edge IS NOT NULL")
+    firsts = edges.groupBy("edge").agg(F.min("u").alias("least"))
+    return met.where("edge IS NULL").select("u", "v").union(edges.join(firsts, "edge").select("u", "least"))
+
+
+def _weight(n: str) -> Column:
+    """Number of blocks that documents with these numbers of shingles fill."""
+    return F.ceil(F.sum(F.col(n) + DOCUMENT_WEIGHT) / BLOCK_WEIGHT)
+
+
+def _packed(members: DataFrame, *by: str) -> DataFrame:
+    return members.groupBy(*by).agg(F.collect_list("doc_id").alias("ids"), F.collect_list(F.size("held")).alias("sizes"),
+                                    F.flatten(F.collect_list("held")).alias("held"))
+
+
+def _unpacked(sizes: np.ndarray, held: np.ndarray) -> list[np.ndarray]:
+    return np.split(held, np.cumsum(sizes)[:-1])
+
+
+def _renamed(packed: DataFrame, prefix: str) -> DataFrame:
+    return packed.withColumnsRenamed({c: f"{prefix}{c}" for c in ("ids", "sizes", "held")})
+
+
+def _grouped(spark: SparkSession, sets: DataFrame, groups: DataFrame, path: str) -> DataFrame:
+    """Each document that met others, with its group, the blocks that fills, and whether it is a pivot of it."""
+    (groups.select(F.col("node").alias("doc_id"), F.col("component").alias("joined"))
+     .join(sets.groupBy("doc_id").agg(F.sum("n").alias("n")), "doc_id").write.parquet(f"{path}/grouped"))
+    met = spark.read.parquet(f"{path}/grouped")
+    filled = met.groupBy("joined").agg(
+        _weight("n").alias("blocks"), F.count("*").alias("docs"),
+        F.greatest(F.lit(1), F.least(F.lit(PIVOTS), F.floor(BLOCK_WEIGHT / F.avg("n")))).alias("pivots")).where("docs > 1")
+    met = met.join(filled.drop("docs"), "joined")
+    pivots = (met.where("blocks > 1").groupBy("joined", F.pmod(F.xxhash64("doc_id"), "pivots"))
+              .agg(F.min(F.struct(F.xxhash64("n", "doc_id"), "doc_id"))["doc_id"].alias("doc_id"))
+              .select("doc_id", F.lit(True).alias("pivot")))
+    (met.join(pivots, "doc_id", "left").select("doc_id", "joined", "blocks", F.coalesce("pivot", F.lit(False)).alias("pivot"))
+     .write.parquet(f"{path}/members"))
+    return spark.read.parquet(f"{path}/members")
+
+
+def _measured(members: DataFrame, percent: int) -> DataFrame:
+    """Documents of large groups with their nearest pivot, their distances from all, and the pivots linked to them.
+
+    Pivots that are linked to each other share one region.
+    """
+    pivots = _renamed(_packed(members.where("pivot"), "joined"), "pivot_")
+    blocks = _packed(members, "joined", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                order = np.lexsort((row.pivot_sizes, row.pivot_ids))
+                pivot_ids = row.pivot_ids[order]
+                around = _unpacked(row.pivot_sizes, row.pivot_held)
+                around = [around[i] for i in order]
+                k = len(around)
+                far, linked = similarity(around + _unpacked(row.sizes, row.held), k, percent)
+                region = np.arange(k)
+                for a, b in spanning(linked[:, :k]):
+                    region[region == region[b]] = region[a]
+                far, linked = far[:, k:].T, linked[:, k:].T
+                nearest = far.argmin(axis=1)
+                yield pd.DataFrame({
+                    "doc_id": row.ids, "joined": row.joined, "n": row.sizes, "region": region[nearest],
+                    "inside": linked[np.arange(len(far)), nearest], "far": list(far),
+                    "linked": [pivot_ids[near] for near in linked]})
+
+    return blocks.join(pivots, "joined").mapInPandas(
+        measure, "doc_id bigint, joined bigint, n int, region int, inside boolean, far array<double>, linked array<bigint>")
+
+
+def _within_reach(percent: int) -> Column:
+    """Whether documents of two blocks can be linked, by their distances from every pivot."""
+    span = (100 - percent) / 100 + 1e-9
+    apart = F.arrays_zip("low", "high", "other_low", "other_high")
+    return ~F.exists(apart, lambda p: F.coalesce(
+        (p["low"] - p["other_high"] > span) | (p["other_low"] - p["high"] > span), F.lit(False)))
+
+
+def _large_groups(spark: SparkSession, members: DataFrame, percent: int, path: str) -> tuple[DataFrame, DataFrame]:
+    """Links of documents to pivots, and the pairs of blocks that are left to compare."""
+    _measured(members, percent).write.parquet(f"{path}/measured")
+    measured = spark.read.parquet(f"{path}/measured")
+    region = ["joined", "region", "inside"]
+    parts = measured.groupBy(*region).agg(_weight("n").alias("parts"))
+    placed = measured.join(parts, region).select(
+        "doc_id", "far", F.struct(*region, F.pmod(F.xxhash64("doc_id"), "parts").alias("part")).alias("block"))
+    _packed(members.select("doc_id", "held").join(placed.drop("far"), "doc_id"), "block").write.parquet(f"{path}/blocks")
+    blocks = spark.read.parquet(f"{path}/blocks")
+
+    reach = placed.groupBy("block").agg(*[F.array(*[of(F.get("far", F.lit(i))) for i in range(PIVOTS)]).alias(name)
+                                          for of, name in ((F.min, "low"), (F.max, "high"))])
+    reach = reach.withColumn("joined", F.col("block.joined"))
+    others = reach.select("joined", *[F.col(c).alias(f"other_{c}") for c in ("block", "low", "high")])
+    joined_by_pivot = F.col("block.inside") & F.col("other_block.inside") & (F.col("block.region") == F.col("other_block.region"))
+    pairs = (reach.join(others, "joined").where((F.col("block") <= F.col("other_block")) & ~joined_by_pivot & _within_reach(percent))
+             .select("block", "other_block"))
+    same = F.col("block") == F.col("other_block")
+    alone = pairs.where(same).select("block").join(blocks, "block").drop("block")
+    crossed = (pairs.where(~same).join(blocks, "block").drop("block")
+               .join(_renamed(blocks, "other_").withColumnRenamed("block", "other_block"), "other_block").drop("other_block"))
+    return measured.select(F.col("doc_id").alias("u"), F.explode("linked").alias("v")), crossed.unionByName(alone, True)
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Number of shingles and component of every document.
 
@@ -142,60 +301,46 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
     ``percent`` in a hundred at least.  ``component_id`` is the smallest
     ``doc_id`` that a document reaches over links.  Documents without words are
     linked with nothing, and neither are rows without an id; these have no
-    component.  Documents with equal sets are compared as one.
+    component.  Documents with equal sets are compared as one, and repeated rows
+    come back as often as they were given.  A text is held in memory whole.
     """
     texts = only(docs, "doc_id", "text")
     path = fresh_dir(spark, "jaccard-join")
     _described(texts, size, percent).write.parquet(f"{path}/documents")
     described = spark.read.parquet(f"{path}/documents")
     same = ["n", "sum", "mix"]
-    (described.where("n > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min(F.struct("doc_id", "regions")).alias("first"))
-     .select(*same, "first.*").write.parquet(f"{path}/sets"))
+    usable = described.where("n > 0 AND doc_id IS NOT NULL")
+    usable.groupBy(*same).agg(F.min("doc_id").alias("doc_id")).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
-
-    placed = sets.select("doc_id", F.explode("regions").alias("region"))
-    met = (placed.groupBy("region").agg(F.min("doc_id").alias("v"), F.count("*").alias("docs"))
-           .where("docs > 1").select("region", "v"))
-    groups = connected_components(spark, placed.join(met, "region").select(F.col("doc_id").alias("u"), "v"))
-    groups = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("joined"))
-    blocks = groups.groupBy("joined").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("blocks"))
+    met = _meetings(spark, usable.select("doc_id", F.explode("regions").alias("key")), path)
+    grouped = _grouped(spark, sets, connected_components(spark, met), path)
 
     def reshingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch["held"] = [shingles(word_hashes(t), size) for t in batch["text"]]
             yield batch.drop(columns="text")
 
-    members = (texts.join(groups.join(blocks, "joined"), "doc_id")
-               .mapInPandas(reshingle, "doc_id bigint, held array<bigint>, joined bigint, blocks bigint"))
-    (members.groupBy("joined", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
-     .agg(F.collect_list("doc_id").alias("ids"), F.collect_list(F.size("held")).alias("sizes"),
-          F.flatten(F.collect_list("held")).alias("held")).write.parquet(f"{path}/blocks"))
-    stored = spark.read.parquet(f"{path}/blocks")
+    (texts.join(grouped, "doc_id").mapInPandas(
+        reshingle, "doc_id bigint, held array<bigint>, joined bigint, blocks bigint, pivot boolean")
+     .where(F.size("held") > 0).write.parquet(f"{path}/held"))
+    members = spark.read.parquet(f"{path}/held")
+    to_pivots, pairs = _large_groups(spark, members.where("blocks > 1"), percent, path)
+    small = _packed(members.where("blocks = 1"), "joined").drop("joined")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                ids, sizes, held = row.ids, row.sizes, row.held
+                ids, sets, rows = row.ids, _unpacked(row.sizes, row.held), len(row.ids)
                 if row.other_ids is not None:
-                    ids = np.concatenate((ids, row.other_ids))
-                    sizes, held = np.concatenate((sizes, row.other_sizes)), np.concatenate((held, row.other_held))
-                found = links(ids, np.split(held, np.cumsum(sizes)[:-1]), percent)
-                yield pd.DataFrame(found, columns=["u", "v"], dtype="int64")
-
-    alone = stored.where("blocks = 1").select("ids", "sizes", "held", *[
-        F.lit(None).cast(t).alias(f"other_{c}") for c, t in stored.select("ids", "sizes", "held").dtypes])
-    cut = stored.where("blocks > 1")
-    others = cut.select("joined", F.col("block").alias("with"), *[
-        F.col(c).alias(f"other_{c}") for c in ("ids", "sizes", "held")])
-    pairs = (cut.where("block < blocks - 1")
-             .withColumn("with", F.explode(F.sequence(F.col("block") + 1, F.col("blocks") - 1)))
-             .join(others, ["joined", "with"]))
-    found = alone.union(pairs.select(*alone.columns)).mapInPandas(compare, "u bigint, v bigint")
-    components = connected_components(spark, found)
+                    ids, sets = np.concatenate((ids, row.other_ids)), sets + _unpacked(row.other_sizes, row.other_held)
+                yield pd.DataFrame(links(ids, sets, rows, percent), columns=["u", "v"], dtype="int64")
+
+    found = pairs.unionByName(small, True).mapInPandas(compare, "u bigint, v bigint")
+    components = connected_components(spark, found.union(to_pivots))
 
     named = (sets.join(components, F.col("doc_id") == F.col("node"), "left")
              .select(*same, F.coalesce("component", "doc_id").alias("component_id")))
-    return (described.join(named, same, "left")
+    return (described.drop("regions").join(named, same, "left")
             .select("doc_id", F.col("n").cast("bigint").alias("n_shingles"),
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
 

@@ -195,6 +195,53 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert jaccard_join.near_duplicates(spark, empty(spark)).count() == 0
 
 
+def components_by_brute_force(rows: list[tuple], size: int, percent: int) -> dict[int, int]:
+    """Components of all documents, every pair compared."""
+    sets = {}
+    for i, text in rows:
+        words = (text or "").split()
+        sets[i] = {tuple(words[j:j + size]) for j in range(max(1, len(words) - size + 1))} if words else set()
+    found = {i: i for i in sets}
+    for a in sets:
+        for b in sets:
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                low, high = sorted((found[a], found[b]))
+                found = {i: low if c == high else c for i, c in found.items()}
+    return found
+
+
+def edited(text: str, places: int, seed: int) -> str:
+    r, words = random.Random(seed), text.split()
+    for i in r.sample(range(len(words)), places):
+        words[i] = f"edit{r.randrange(40)}"
+    return " ".join(words)
+
+
+@pytest.mark.parametrize("weight", [2_000, 200_000])
+@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
+def test_groups_of_any_size_match_brute_force(spark, monkeypatch, weight, size, percent):
+    # A small weight cuts the group of near copies into many blocks around pivots.
+    monkeypatch.setattr(jaccard_join, "BLOCK_WEIGHT", weight)
+    base = prose(50, 150)
+    rows = [(i, edited(base, i % 7, i)) for i in range(150)]
+    rows += [(200 + i, " ".join(prose(60 + i // 4, 19 + 3 * (i // 4)).split()[i % 4:])) for i in range(80)]
+    rows += [(300, None), (301, ""), (302, "two words"), (303, "two words"), (304, "word")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(spark, table, size, percent).collect()}
+    assert got == components_by_brute_force(rows, size, percent)
+
+
+def test_links_at_the_limit(spark):
+    # 18 of 20 shingles are shared by the first two, 17 of 20 by the first and the last.
+    words = [f"w{i}" for i in range(40)]
+    rows = [(1, " ".join(words[:22])), (2, " ".join(words[:20])), (3, " ".join(words[:19]))]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.near_duplicates(spark, table, 3, 90).collect()}
+    assert got == {1: (20, 1), 2: (18, 1), 3: (17, 1)}
+    got = jaccard_join.near_duplicates(spark, table.where("doc_id <> 2"), 3, 90).collect()
+    assert {r.doc_id: r.component_id for r in got} == {1: 1, 3: 3}
+
+
 def test_fingerprints_of_neighbours(spark, docs):
     rows = fingerprints.fingerprint_edits(spark, docs.where("doc_id < 8").distinct()).orderBy("doc_id").collect()
     assert rows[0].fingerprint == rows[1].fingerprint and rows[0].near_next == 1.0 and rows[2].near_next < 0.2

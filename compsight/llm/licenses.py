@@ -68,7 +68,7 @@ LICENSES = {
     "lgpl-2": ("lesser general", "(?:gnu )?lesser general public license (?:version|v) ?2(?: [01])?", "lgpl 2 [01]"),
     "lgpl-3": ("lesser general", "(?:gnu )?lesser general public license(?: (?:version|v) ?3(?: 0)?)?", "lgpl 3 0"),
     "lppl": ("latex project", "latex project public license", "lppl 1 [0-3][ac]?"),
-    "mit": ("mit", "mit(?: open source)?(?: license)", "mit"),
+    "mit": ("mit", "mit(?: open source)? licen[cs]e", "mit"),
     "mpl-1": ("mozilla", "mozilla public license (?:version |v )?1(?: [01])?", "mpl 1 [01]"),
     "mpl-2": ("mozilla", "mozilla public license(?: (?:version |v )?2(?: 0)?)?", "mpl 2 0"),
     "ms-pl": ("microsoft public", "microsoft public license", "ms pl"),
@@ -86,6 +86,39 @@ LICENSES = {
     "zlib": ("zlib", "zlib(?: libpng)? license", "zlib"),
 }
 
+# Its letters stand in many common words, so that texts are searched for them with the version.
+MPL = "mpl 2 0"
+_VERSION = "(?: or later| only| or newer)?"
+_CC = "creative commons attribution"
+
+# Short names, identifiers without a tag, and key sentences of licence texts: (keyword, pattern, label).
+SIGNATURES = [
+    ("gpl", f"gpl ?v?2(?: 0)?{_VERSION}", "gpl-2"),
+    ("gpl", f"gpl ?v?3(?: 0)?{_VERSION}", "gpl-3"),
+    ("gpl", f"lgpl ?v?2(?: [01])?{_VERSION}", "lgpl-2"),
+    ("gpl", f"lgpl ?v?3(?: 0)?{_VERSION}", "lgpl-3"),
+    ("gpl", f"agpl ?v?3(?: 0)?{_VERSION}", "agpl-3"),
+    ("apache", "apache ?v?2 0", "apache-2"),
+    ("bsd", "bsd 2 clause(?: licen[cs]e)?", "bsd-2"),
+    ("bsd", "bsd 3 clause(?: licen[cs]e)?", "bsd-3"),
+    ("bsd", "bsd 4 clause(?: licen[cs]e)?", "bsd-4"),
+    ("bsd", "(?<!(?:clause|simplified|new|revised|modified|original|old) )bsd licen[cs]e", "bsd"),
+    ("licen", "licen[cs]ed? (?:under )?(?:the )?mpl ?v?2(?: 0)?", "mpl-2"),
+    (MPL, MPL, "mpl-2"),
+    ("creative commons", f"{_CC}(?! (?:non|no deriv|noderiv|share))", "cc-by"),
+    ("creative commons", f"{_CC} non ?commercial(?! (?:no|share))", "cc-by-nc"),
+    ("creative commons", f"{_CC} non ?commercial share ?alike", "cc-by-nc-sa"),
+    ("creative commons", f"{_CC} non ?commercial no ?deriv(?:ative)?s?(?: works)?", "cc-by-nc-nd"),
+    ("creative commons", f"{_CC} share ?alike", "cc-by-sa"),
+    ("creative commons", f"{_CC} no ?deriv(?:ative)?s?(?: works)?", "cc-by-nd"),
+    ("hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software", "mit"),
+    ("hereby granted", "permission to use copy modify and or distribute this software for any purpose with or without fee "
+     "is hereby granted", "isc"),
+    ("source and binary", "redistribution and use in source and binary forms with or without modification are permitted",
+     "bsd"),
+    ("public domain", "this is free and unencumbered software released into the public domain", "unlicense"),
+]
+
 # (template, what it takes from LICENSES, priority, confidence), most telling first.
 FORMS = [
     ("spdx license identifier {tag}(?: only| or later)?", 2, 60, 1.0),
@@ -110,7 +143,9 @@ def signature_rules() -> list[tuple[str, str, str, int, float]]:
             gate = keyword if part == 1 else "spdx license" if template.startswith("spdx") else "licen"
             body = template.format(name=name, tag=tag)
             rules.append((gate, f"(?<= ){body}(?= )", label, priority * 1000 + len(name), confidence))
-    return rules
+    # A whole sentence outranks any name inside it.
+    return rules + [(keyword, f"(?<= ){pattern}(?= )", label, 25_000 + 1000 * len(pattern.split()), 0.8)
+                    for keyword, pattern, label in SIGNATURES]
 
 
 def _least(words: set[str]) -> list[str]:
@@ -125,7 +160,7 @@ def _named(text: Column, rules: list[tuple]) -> Column:
     pattern then looks for whole keywords in the others.
     """
     keywords = {r[0] for r in rules} | {"license", "cc by nc"}
-    words = _least({max(k.split(), key=len) for k in keywords})
+    words = _least({max(k.split(), key=len) for k in keywords - {MPL}} | {"mpl 2", "mpl-2"})
     whole = "(?i)" + "|".join(k.replace(" ", f"[{_BETWEEN}]+") for k in _least(keywords))
     return let(F.lower(text), lambda t: reduce(Column.__or__, [F.contains(t, F.lit(w)) for w in words])) & text.rlike(whole)
 
@@ -190,7 +225,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     base_labels = F.coalesce(F.col("seen.base.label"), F.array().cast("array<string>"))
     labels = F.coalesce(F.col("seen.notices.label"), F.array().cast("array<string>"))
     return seen.select(
-        "doc_id", "n_words", F.coalesce(F.size(places), F.lit(0)).cast("long").alias("places"),
+        "doc_id", "n_words", F.greatest(F.size(places), F.lit(0)).cast("long").alias("places"),
         F.array_min(places).cast("long").alias("first_word"), F.array_max(places).cast("long").alias("last_word"),
         F.array_join(F.array_sort(F.array_distinct(base_labels)), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_distinct(F.concat(base_labels, labels))), ",").alias("labels"),

@@ -181,6 +181,21 @@ def test_licenses_are_found_by_their_long_names(spark):
     assert licenses.scan_licenses(texts).first().labels == "0bsd"
 
 
+def test_usual_ways_to_name_a_license(spark):
+    # Notices made up for this test, and ordinary prose that holds parts of them.
+    notices = {
+        "Licensed under GPLv3": "gpl-3", "GPL-3.0-or-later": "gpl-3", "BSD-3-Clause": "bsd-3",
+        "released under the BSD license": "bsd", "licensed under LGPL v2.1": "lgpl-2", "MPL 2.0": "mpl-2",
+        "Apache-2.0": "apache-2", "Distributed under the MIT licence": "mit",
+        "Creative Commons Attribution 4.0": "cc-by", "Creative Commons Attribution-NonCommercial 4.0": "cc-by-nc",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+        "A simple example of creative work. Permission was granted to all who commit to it.": "",
+        "She lost her driving licence near the Apache river in 2 days": ""}
+    table = spark.createDataFrame(list(enumerate(notices)), "doc_id bigint, text string")
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(table).collect()}
+    assert {text: found[i] for i, text in enumerate(notices)} == notices
+
+
 def test_rows_without_an_id_leave_copies_linked(spark):
     big = 2**60 + 1
     rows = [(None, prose(1, 50)), (big, prose(1, 50)), (big + 1, prose(1, 50)), (big + 2, prose(2, 50))]

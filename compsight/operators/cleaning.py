@@ -13,7 +13,6 @@ from ..functions.addresses import match_key
 from ..functions.dates import parse_date
 from ..functions.measures import (parse_age, parse_baths, parse_count, parse_living_area,
                                   parse_lot_size, parse_price, parse_reported_distance)
-from ..functions.property_types import alias_lookup, normalise_type
 from ..tables import COMP_FIELDS, LISTING_FIELDS, SUBJECT_FIELDS
 from .records import RECORD_FIELDS
 
@@ -21,33 +20,33 @@ CLEAN_COLUMNS = ["order_id", "role", "pos", "address", "match_key", "date", "age
                  "effective_age", "gla", "lot_size_sf", "rooms", "beds", "bath_score",
                  "full_baths", "half_baths", "distance_km", "price", "condition"]
 
+# Parsed columns, how they are parsed, and what from.
+_PARSED = {
+    "match_key": (match_key, "address"),
+    "age": (parse_age, "age_raw", "date"),
+    "effective_age": (parse_age, "effective_age_raw", "date"),
+    "gla": (parse_living_area, "gla_raw"),
+    "lot_size_sf": (parse_lot_size, "lot_raw"),
+    "rooms": (parse_count, "rooms_raw"),
+    "beds": (parse_count, "beds_raw"),
+    "baths": (parse_baths, "baths_raw", "full_raw", "half_raw"),
+    "distance_km": (parse_reported_distance, "distance_raw"),
+    "price": (parse_price, "price_raw"),
+}
+
 
 def with_clean_values(records: DataFrame) -> DataFrame:
-    """Add parsed columns to raw records (raw columns are kept)."""
-    date = parse_date(F.col("date_raw"))
-    recs = records.withColumn("date", date)
-    baths = parse_baths(F.col("baths_raw"), F.col("full_raw"), F.col("half_raw"))
-    norm = normalise_type(F.col("type_raw"))
-    matched, alias_type = alias_lookup(norm)
-    return recs.withColumns({
-        "match_key": match_key(F.col("address")),
-        "age": parse_age(F.col("age_raw"), F.col("date")),
-        "effective_age": parse_age(F.col("effective_age_raw"), F.col("date")),
-        "gla": parse_living_area(F.col("gla_raw")),
-        "lot_size_sf": parse_lot_size(F.col("lot_raw")),
-        "rooms": parse_count(F.col("rooms_raw")),
-        "beds": parse_count(F.col("beds_raw")),
-        "baths": baths,
-        "distance_km": parse_reported_distance(F.col("distance_raw")),
-        "price": parse_price(F.col("price_raw")),
-        "type_norm": norm,
-        "type_matched": matched,
-        "alias_type": alias_type,
-    }).withColumns({
-        "bath_score": F.col("baths.bath_score"),
-        "full_baths": F.col("baths.full_baths"),
-        "half_baths": F.col("baths.half_baths"),
-    }).drop("baths")
+    """Add parsed columns to raw records (raw columns are kept).
+
+    What comes from raw columns that the records lack is left out.
+    """
+    if "date_raw" in records.columns:
+        records = records.withColumn("date", parse_date(F.col("date_raw")))
+    recs = records.withColumns({name: parse(*map(F.col, raw)) for name, (parse, *raw) in _PARSED.items()
+                                if set(raw) <= set(records.columns)})
+    if "baths" not in recs.columns:
+        return recs
+    return recs.withColumns({c: F.col("baths")[c] for c in ("bath_score", "full_baths", "half_baths")}).drop("baths")
 
 
 def clean_records(records: DataFrame) -> DataFrame:

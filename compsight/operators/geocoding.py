@@ -23,6 +23,11 @@ ENGLISH_STREET_TYPES = {
 }
 # French street types, which precede the street name and stay lower-case.
 FRENCH_STREET_TYPES = ("côte", "rue", "croissant", "rang", "montée", "allée", "avenue", "chemin")
+# Words that join a French street type and its name, or lead into the name. They stay lower-case.
+FRENCH_LINKS = ("de", "du", "des", "la", "le", "les", "à", "au", "aux")
+FRENCH_SAINTS = ("saint", "sainte", "st", "ste")
+# Shorter streets, types included, often differ from other real ones in a single letter.
+LEAST_CORRECTED = 10
 
 
 def resolved(lat: Column, lon: Column) -> Column:
@@ -87,7 +92,8 @@ def _street_words(street: Column) -> Column:
     eng = F.create_map(*[F.lit(x) for kv in ENGLISH_STREET_TYPES.items() for x in kv])
     first = F.element_at(words, 1)
     is_french = first.isin(*FRENCH_STREET_TYPES) & (F.size(words) > 1)
-    french = F.concat_ws(" ", first, F.initcap(F.array_join(F.slice(words, 2, F.size(words)), " ")))
+    french = F.array_join(F.transform(words, lambda w, i: F.when((i == 0) | w.isin(*FRENCH_LINKS), w).otherwise(
+        F.initcap(w))), " ")
     body = F.slice(words, 1, F.size(words) - 1)
     english = F.when(F.map_contains_key(eng, last),
                      F.concat_ws(" ", F.initcap(F.array_join(body, " ")), F.element_at(eng, last))) \
@@ -120,8 +126,10 @@ def standardize_addresses(addresses: DataFrame, provinces: DataFrame) -> DataFra
     fr = "|".join(FRENCH_STREET_TYPES)
     head = r"^((?:unit\s+\d+\s*-\s*)?\d+(?:-\d+)?)\s+"
     split_eng = head + rf"(.*?\b(?:{eng})\b\.?)\s+([^,]+)$"
-    split_fr = head + rf"((?:{fr})\s+\S+)\s+([^,]+)$"
-    only_fr = head + rf"(?:{fr})\s+\S+$"  # "avenue" comes first in French and last in English
+    # One word makes the name, with all that leads into it: "rue de la montagne", "chemin sainte foy".
+    name_fr = rf"(?:{fr})\s+(?:(?:{'|'.join(FRENCH_LINKS + FRENCH_SAINTS)})\s+)*+\S+"
+    split_fr = head + rf"({name_fr})\s+([^,]+)$"
+    only_fr = head + rf"{name_fr}$"  # "avenue" comes first in French and last in English
     has_comma = F.col("rest").contains(",")
     street_comma = F.substring_index("rest", ",", 1)
     town_comma = strip(F.element_at(F.split("rest", ","), 2))
@@ -182,6 +190,46 @@ def resolve_addresses(addresses: DataFrame, gazetteer: DataFrame, provinces: Dat
         F.when(hit_written, F.lit("as_written")).when(hit_std, F.lit("standardized")).alias("method"))
 
 
+def _without_one_letter(text: Column) -> Column:
+    """The text, and the text without any one character that isn't a digit: digits tell streets apart."""
+    shorter = F.transform(
+        F.filter(F.sequence(F.lit(1), F.length(text)), lambda i: ~F.substr(text, i, F.lit(1)).rlike("[0-9]")),
+        lambda i: F.concat(F.left(text, i - 1), F.substr(text, i + 1)))
+    return F.array_distinct(F.concat(F.array(text), shorter))
+
+
+def resolve_misspelled(addresses: DataFrame, gazetteer: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Resolve distinct addresses whose street is one letter off: one wrong, missing or too many.
+
+    Returns address, lat and lon, and only addresses for which the gazetteer has
+    exactly one such place, in the town that the address names, if any.
+
+    Two texts that differ in one letter become equal once each loses a letter at
+    most, so streets meet by their shortened forms.  These are made of distinct
+    streets, not of all addresses on them.
+    """
+    place_re = r"^((?:unit \d+ - )?\d+) (.+)$"
+
+    def split(form: Column) -> tuple[Column, Column]:
+        return F.regexp_extract(form, place_re, 1).alias("number"), F.regexp_extract(form, place_re, 2).alias("street")
+
+    def shortened(rows: DataFrame) -> DataFrame:
+        return (rows.where(F.length("street") >= LEAST_CORRECTED).select("street").distinct()
+                .withColumn("short", F.explode(_without_one_letter(F.col("street")))))
+
+    places = gazetteer_by_written_form(gazetteer).select(*split(F.col("form_key")), "lat", "lon", "city")
+    asked = standardize_addresses(addresses, provinces).select(
+        "address", "town", *split(written_form_key(F.col("gazetteer_form"))))
+    known = shortened(places).withColumnRenamed("street", "known_street")
+    alike = (shortened(asked).join(known, "short").select("street", "known_street").distinct()
+             .where(F.levenshtein("street", "known_street") == 1))
+    found = (asked.join(alike, "street").drop("street").withColumnRenamed("known_street", "street")
+             .join(places, ["number", "street"])
+             .where(F.col("town").isNull() | (F.lower("town") == F.lower("city"))))
+    return (found.groupBy("address").agg(F.count("*").alias("n"), F.first("lat").alias("lat"), F.first("lon").alias("lon"))
+            .where("n = 1").drop("n"))
+
+
 def geocode_cache_upsert(cache: DataFrame, fresh: DataFrame) -> DataFrame:
     """Merge fresh lookups into the cache.
 
@@ -205,10 +253,15 @@ def geocode_cache_upsert(cache: DataFrame, fresh: DataFrame) -> DataFrame:
                     F.coalesce(inserted | filled, F.lit(False)).alias("added"))
 
 
+def spread_missing(key: Column) -> Column:
+    """The join key of a record, or one that matches nothing, so that records without an address don't all meet."""
+    return F.coalesce(key, F.concat(F.lit("\0"), F.xxhash64("order_id", "role", "pos")))
+
+
 def attach_coordinates(records: DataFrame, cache: DataFrame) -> DataFrame:
     """Add lat and lon to every record by its check key; misses are NULL."""
     best = cache_by_check_key(cache).select("check_key", "lat", "lon")
-    return (records.withColumn("check_key", check_key(F.col("address")))
+    return (records.withColumn("check_key", spread_missing(check_key(F.col("address"))))
             .join(best, "check_key", "left").drop("check_key"))
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 UNKNOWN_ORDER = "UNKNOWN"
 ROLE_ORDER = {"subject": -1, "comp": 0, "listing": 1}
@@ -39,6 +40,9 @@ RECORD_FIELDS = {
     "distance_raw":   (None,             "distance_to_subject", None),
     "condition":      ("condition",      "condition",           None),
 }
+ROLE_COLUMNS = {"subject": "subject", "comp": "comps", "listing": "properties"}
+# Read where none of a subject's, comp's or listing's fields is wanted: that it exists still counts.
+_SMALL_FIELD = "room_count"
 
 
 def order_key(order_id: Column) -> Column:
@@ -56,56 +60,85 @@ def quarantined(raw: DataFrame) -> DataFrame:
             .withColumn("reason", F.lit("missing subject")))
 
 
-def version_rank(df: DataFrame) -> Column:
-    """Ordering of versions: latest ``received_at``, then a content hash so
-    that the choice between distinct rows arriving at the same instant is
-    deterministic (exact repeats hash alike and count once)."""
-    return F.struct(F.col("received_at").alias("received_at"),
-                    F.xxhash64("subject", "comps", "properties").alias("content"))
+def _element(column: T.StructField) -> T.StructType:
+    return column.dataType.elementType if isinstance(column.dataType, T.ArrayType) else column.dataType
 
 
-def current_appraisals(raw: DataFrame) -> DataFrame:
+def schema_with(schema: T.StructType, fields: tuple[str, ...]) -> T.StructType:
+    """The schema of raw appraisals without the leaves that the raw record ``fields`` don't come from.
+
+    Record fields are chosen within lists of structs, where the optimizer doesn't
+    prune a scan, so a job that needs few of them reads with this schema.
+    """
+    unknown = set(fields) - set(RECORD_FIELDS)
+    if unknown:
+        raise ValueError(f"no such record fields: {sorted(unknown)}")
+    kept = []
+    for column in schema:
+        if column.name in ROLE_COLUMNS.values():
+            place = list(ROLE_COLUMNS.values()).index(column.name)
+            wanted = {RECORD_FIELDS[f][place] for f in fields} - {None} or {_SMALL_FIELD}
+            struct = T.StructType([leaf for leaf in _element(column) if leaf.name in wanted])
+            kind = T.ArrayType(struct) if isinstance(column.dataType, T.ArrayType) else struct
+            kept.append(T.StructField(column.name, kind))
+        elif column.name in ("order_id", "received_at"):
+            kept.append(column)
+    return T.StructType(kept)
+
+
+def _held_fields(appraisals: DataFrame, roles: tuple[str, ...]) -> list[str]:
+    """The record fields whose sources were read for all ``roles``."""
+    leaves = {role: {None, *_element(appraisals.schema[ROLE_COLUMNS[role]]).names} for role in roles}
+    places = {role: list(ROLE_COLUMNS).index(role) for role in roles}
+    return [name for name, sources in RECORD_FIELDS.items() if all(sources[places[r]] in leaves[r] for r in roles)]
+
+
+def current_appraisals(raw: DataFrame, tie: Column | None = None) -> DataFrame:
     """One row per order id: the latest version, rows without a subject excluded.
 
+    Of different rows that arrived at the same instant, that with the largest
+    ``tie`` is current, by default a hash of their content.
+
     Columns: order_id (``UNKNOWN`` for a NULL id), source_order_id, subject,
     comps, properties, received_at, n_rows (rows seen for the order).
     """
     rows = usable(raw).select(
         order_key(F.col("order_id")).alias("order_id"),
         F.col("order_id").alias("source_order_id"), "subject", "comps", "properties",
-        F.col("received_at").cast("timestamp").alias("received_at"))
+        F.col("received_at").cast("timestamp").alias("received_at"),
+        (F.xxhash64("subject", "comps", "properties") if tie is None else tie).alias("tie"))
     payload = F.struct("source_order_id", "subject", "comps", "properties", "received_at")
     cur = rows.groupBy("order_id").agg(
-        F.max_by(payload, version_rank(rows)).alias("v"),
+        F.max_by(payload, F.struct("received_at", "tie")).alias("v"),
         F.count(F.lit(1)).alias("n_rows"))
     return cur.select("order_id", "v.*", "n_rows")
 
 
-def _role_struct(role: str, elem: Column | None, pos: Column) -> Column:
-    idx = {"subject": 0, "comp": 1, "listing": 2}[role]
+def _role_struct(role: str, elem: Column, pos: Column, names: list[str]) -> Column:
+    idx = list(ROLE_COLUMNS).index(role)
     fields = [F.lit(role).alias("role"), pos.cast("int").alias("pos"),
               F.lit(ROLE_ORDER[role]).alias("role_order")]
-    for name, sources in RECORD_FIELDS.items():
-        src = sources[idx]
+    for name in names:
+        src = RECORD_FIELDS[name][idx]
         value = elem[src] if src is not None else F.lit(None).cast("string")
         fields.append(value.alias(name))
     return F.struct(*fields)
 
 
-def _element_to_record(role: str):
+def _element_to_record(role: str, names: list[str]):
     def convert(e: Column, i: Column) -> Column:
-        return F.when(e.isNotNull(), _role_struct(role, e, i))
+        return F.when(e.isNotNull(), _role_struct(role, e, i, names))
     return convert
 
 
-def _record_array(roles: tuple[str, ...]) -> Column:
+def _record_array(roles: tuple[str, ...], names: list[str]) -> Column:
     parts = []
     if "subject" in roles:
-        parts.append(F.array(_role_struct("subject", F.col("subject"), F.lit(0))))
-    for role, col in (("comp", "comps"), ("listing", "properties")):
+        parts.append(F.array(_role_struct("subject", F.col("subject"), F.lit(0), names)))
+    for role in ("comp", "listing"):
         if role in roles:
-            arr = F.coalesce(F.col(col), F.array())
-            as_records = F.transform(arr, _element_to_record(role))
+            arr = F.coalesce(F.col(ROLE_COLUMNS[role]), F.array())
+            as_records = F.transform(arr, _element_to_record(role, names))
             parts.append(F.filter(as_records, lambda r: r.isNotNull()))
     return F.concat(*parts) if len(parts) > 1 else parts[0]
 
@@ -117,12 +150,14 @@ def flatten_records(current: DataFrame,
 
     Keyed by (order_id, role, pos); ``pos`` is the 0-based array index, kept
     even when other elements are NULL.  ``extra`` names appraisal-level
-    columns copied to every record.  Generating rows keeps the input's
-    partitioning by order_id.
+    columns copied to every record.  Raw fields that weren't read are left out
+    (see :func:`schema_with`).  Generating rows keeps the input's partitioning
+    by order_id.
     """
+    names = _held_fields(current, roles)
     return current.select("order_id", "received_at", *extra,
-                          F.inline(_record_array(roles))).select(
-        "order_id", "role", "pos", "role_order", *RECORD_FIELDS.keys(), "received_at", *extra)
+                          F.inline(_record_array(roles, names))).select(
+        "order_id", "role", "pos", "role_order", *names, "received_at", *extra)
 
 
 def ingest_records(current: DataFrame) -> DataFrame:

@@ -13,14 +13,14 @@ from ..operators.records import flatten_records
 from ..session import fresh_dir
 from ..tables import read_table
 from . import sqltext as q
-from .common import cleaned_records, current, pairs, write_counts
+from .common import ATTRIBUTES, MEASURES, cleaned_records, current, pairs, write_counts
 
 KEY = ["order_id", "role", "pos"]
 
 
 def property_type_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Alias-list type of every record; a hit is final even when NULL."""
-    recs = cleaned_records(spark, folder)
+    recs = cleaned_records(spark, folder, fields=("type_raw",))
     return recs.select(*KEY, "type_raw", "matched", "type")
 
 
@@ -30,12 +30,12 @@ PROPERTY_TYPE_LOOKUP_SQL = f"WITH {q.TYPED_CTE} SELECT t.order_id, t.role, t.pos
 
 def canonical_property_type(spark: SparkSession, folder: str) -> DataFrame:
     """Alias hit, else the most similar canonical type scoring at least 80."""
-    recs = cleaned_records(spark, folder, canonical=True)
+    recs = cleaned_records(spark, folder, canonical=True, fields=("type_raw",))
     return recs.select(*KEY, "type_raw", "matched", "property_type")
 
 
 def needed_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    return needed_op(flatten_records(current(spark, folder)))
+    return needed_op(flatten_records(current(spark, folder, ("address",))))
 
 
 NEEDED_ADDRESSES_SQL = f"WITH {q.RECORDS_CTE} SELECT DISTINCT {q.check_key('address')} AS check_key " \
@@ -51,7 +51,7 @@ def uncached_addresses(spark: SparkSession, folder: str, retry_failed: bool = Fa
 
 def run_uncached(spark: SparkSession, folder: str, out_dir: str, retry_failed: bool = False) -> bool:
     """Write the addresses to look up and their number; returns whether any geocoding is needed at all."""
-    needed = needed_op(flatten_records(current(spark, folder)))
+    needed = needed_op(flatten_records(current(spark, folder, ("address",))))
     found = uncached_op(needed, read_table(spark, folder, "geocode_cache"), retry_failed)
     found.write.mode("overwrite").parquet(f"{out_dir}/addresses")
     to_look_up = spark.read.parquet(f"{out_dir}/addresses").count()
@@ -68,7 +68,7 @@ FROM needed n LEFT JOIN cache_keys k USING (check_key) WHERE k.check_key IS NULL
 
 
 def subject_candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    p = pairs(spark, folder)
+    p = pairs(spark, folder, fields=("address",))
     return p.select(*KEY, F.col("address").alias("candidate_address"),
                     F.col("s_address").alias("subject_address"))
 
@@ -78,7 +78,7 @@ SUBJECT_CANDIDATE_PAIRS_SQL = f"WITH {q.PAIRS_CTE} SELECT order_id, role, pos, a
 
 
 def sold_recently(spark: SparkSession, folder: str) -> DataFrame:
-    p = pairs(spark, folder)
+    p = pairs(spark, folder, fields=("date_raw",))
     days, flag = P.sold_recently(F.col("s_date"), F.col("date"))
     return p.select(*KEY, days.alias("days_before"), flag.alias("sold_recently"))
 
@@ -89,7 +89,7 @@ SELECT order_id, role, pos, CAST(trunc((epoch(s_date) - epoch(date)) / 86400) AS
 
 
 def same_property_type(spark: SparkSession, folder: str) -> DataFrame:
-    p = pairs(spark, folder, canonical=True)
+    p = pairs(spark, folder, canonical=True, fields=("type_raw",))
     return p.select(*KEY, F.col("s_property_type").alias("subject_property_type"),
                     F.col("property_type").alias("candidate_property_type"),
                     P.same_property_type(F.col("s_property_type"), F.col("property_type")).alias(
@@ -97,7 +97,7 @@ def same_property_type(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attribute_differences(spark: SparkSession, folder: str) -> DataFrame:
-    p = pairs(spark, folder)
+    p = pairs(spark, folder, fields=MEASURES)
     return p.select(*KEY, *[c.alias(n) for n, c in P.differences(p).items()])
 
 
@@ -110,7 +110,7 @@ def _distance(p: DataFrame) -> DataFrame:
 
 
 def distance_to_subject(spark: SparkSession, folder: str) -> DataFrame:
-    p = _distance(pairs(spark, folder, coordinates=True))
+    p = _distance(pairs(spark, folder, coordinates=True, fields=("address", "distance_raw")))
     return p.select(*KEY, F.col("distance_to_subject_km").alias("distance_km"))
 
 
@@ -121,7 +121,7 @@ FROM pairs"""
 
 
 def same_neighborhood(spark: SparkSession, folder: str) -> DataFrame:
-    p = _distance(pairs(spark, folder, coordinates=True))
+    p = _distance(pairs(spark, folder, coordinates=True, fields=("address", "distance_raw")))
     return p.select(*KEY, P.same_neighborhood(F.col("distance_to_subject_km")).alias("same_neighborhood"))
 
 
@@ -132,7 +132,7 @@ SELECT order_id, role, pos, CAST(km <= 1.0 AS INTEGER) AS same_neighborhood FROM
 
 
 def same_city(spark: SparkSession, folder: str) -> DataFrame:
-    p = pairs(spark, folder, towns=True)
+    p = pairs(spark, folder, towns=True, fields=("address",))
     return p.select(*KEY, F.col("s_town").alias("subject_city"), F.col("town").alias("candidate_city"),
                     P.same_city(F.col("s_town"), F.col("town")).alias("same_city"))
 
@@ -147,7 +147,8 @@ SELECT *, CAST(lower(subject_city) = lower(candidate_city) AS INTEGER) AS same_c
 
 def feature_pairs(spark: SparkSession, folder: str, cache: DataFrame | None = None) -> DataFrame:
     """Every pair with canonical types, coordinates and all features."""
-    p = _distance(pairs(spark, folder, coordinates=True, canonical=True, cache=cache))
+    p = _distance(pairs(spark, folder, coordinates=True, canonical=True, cache=cache,
+                        fields=("address", "type_raw", "distance_raw", *MEASURES)))
     days, recent = P.sold_recently(F.col("s_date"), F.col("date"))
     feats = {**P.differences(p), "same_property_type": P.same_property_type(
         F.col("s_property_type"), F.col("property_type")), "sold_recently": recent,
@@ -164,7 +165,7 @@ def pair_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    d = L.dedup_candidates(pairs(spark, folder))
+    d = L.dedup_candidates(pairs(spark, folder, fields=("address",)))
     return d.select("order_id", "match_key", "role", "pos", F.col("address").alias("candidate_address"))
 
 
@@ -173,7 +174,7 @@ DEDUP_CANDIDATES_SQL = f"WITH {q.DEDUP_CTE} SELECT order_id, match_key, role, po
 
 
 def label_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    d = L.label_candidates(L.dedup_candidates(pairs(spark, folder)))
+    d = L.label_candidates(L.dedup_candidates(pairs(spark, folder, fields=("address",))))
     return d.select("order_id", "match_key", "is_comp")
 
 
@@ -181,7 +182,7 @@ LABEL_CANDIDATES_SQL = f"WITH {q.DEDUP_CTE} SELECT order_id, match_key, is_comp
 
 
 def ranking_group_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    return L.ranking_group_sizes(L.label_candidates(L.dedup_candidates(pairs(spark, folder))))
+    return L.ranking_group_sizes(L.label_candidates(L.dedup_candidates(pairs(spark, folder, fields=("address",)))))
 
 
 RANKING_GROUP_SIZES_SQL = f"WITH {q.DEDUP_CTE} SELECT order_id, count(*) AS n_candidates, " \
@@ -195,8 +196,8 @@ def candidate_attributes(spark: SparkSession, folder: str) -> DataFrame:
     lower-cased address equals the kept candidate's, comps first.
     """
     from pyspark.sql import Window
-    recs = cleaned_records(spark, folder)
-    p = L.dedup_candidates(pairs(spark, folder))
+    recs = cleaned_records(spark, folder, fields=ATTRIBUTES)
+    p = L.dedup_candidates(pairs(spark, folder, fields=ATTRIBUTES))
     lk = F.lower(F.col("address"))
     from ..functions.text import strip
     cand = recs.filter(F.col("role") != "subject").withColumn("addr_key", strip(lk))

@@ -10,6 +10,7 @@ from ..session import fresh_dir
 from ..sources.appraisals import read_appraisals
 from ..tables import read_table
 from . import sqltext as q
+from .common import current
 
 
 def run_ingest(spark: SparkSession, source: str, out_dir: str) -> dict[str, int]:
@@ -22,8 +23,7 @@ def run_ingest(spark: SparkSession, source: str, out_dir: str) -> dict[str, int]
     output instead of duplicating it.
     """
     raw = read_appraisals(spark, source)
-    current = R.current_appraisals(raw)
-    R.ingest_records(current).write.mode("overwrite").parquet(f"{out_dir}/records")
+    R.ingest_records(R.current_appraisals(raw)).write.mode("overwrite").parquet(f"{out_dir}/records")
     R.quarantined(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     stats = raw.agg(
         F.count(F.lit(1)).alias("rows_read"),
@@ -49,7 +49,7 @@ SELECT order_id, role, pos, address, date_raw, price_raw, type_raw, received_at
 
 def appraisal_index(spark: SparkSession, folder: str) -> DataFrame:
     """Every current order with its subject address and candidate counts."""
-    cur = R.current_appraisals(read_table(spark, folder, "appraisals"))
+    cur = current(spark, folder, ("address",))
     return cur.select(
         "order_id", F.col("subject.address").alias("subject_address"),
         F.coalesce(F.size("comps"), F.lit(0)).cast("int").alias("n_comps"),
@@ -93,7 +93,7 @@ FROM v GROUP BY order_id HAVING sum(n) >= 2"""
 
 def condition_values(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct conditions of subjects and comps as stored, NULL included."""
-    cur = R.current_appraisals(read_table(spark, folder, "appraisals"))
+    cur = current(spark, folder, ("condition",))
     recs = R.flatten_records(cur, roles=("subject", "comp"))
     return recs.groupBy("role", "condition").agg(F.count(F.lit(1)).alias("n_records"))
 

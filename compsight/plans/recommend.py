@@ -23,6 +23,7 @@ from ..operators.ranking import PairwiseRanker, RankerModel, RankerParams, linea
 from ..session import fresh_dir
 from ..tables import FEEDBACK_SCHEMA, read_table, table_version
 from . import sqltext as q
+from .common import ATTRIBUTES
 from .features import candidate_attributes
 from .training import labelled, training_rows
 
@@ -150,7 +151,7 @@ def fixed_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     Scores are exact and need no training, which makes them a yardstick for
     rankings and for the reports built on them.
     """
-    rows = labelled(spark, folder)
+    rows = labelled(spark, folder, fields=ATTRIBUTES)
     values = P.differences(rows) | {
         "same_property_type": P.same_property_type(F.col("s_type"), F.col("type")),
         "sold_recently": P.sold_recently(F.col("s_date"), F.col("date"))[1]}

@@ -38,9 +38,10 @@ SELECT order_id, rank, arg_max(vote, seq) AS vote, max(seq) AS seq, count(*) AS
 FROM review_votes WHERE rank BETWEEN 1 AND 3 AND vote IS NOT NULL GROUP BY order_id, rank"""
 
 
-def labelled(spark: SparkSession, folder: str, with_feedback: bool = True) -> DataFrame:
-    """Distinct labelled candidates with the latest reviewer verdicts applied."""
-    base = L.label_candidates(L.dedup_candidates(pairs(spark, folder)))
+def labelled(spark: SparkSession, folder: str, with_feedback: bool = True,
+             fields: tuple[str, ...] = ("address",)) -> DataFrame:
+    """Distinct labelled candidates with the latest reviewer verdicts applied, and what comes from the raw ``fields``."""
+    base = L.label_candidates(L.dedup_candidates(pairs(spark, folder, fields=fields)))
     log = read_table(spark, folder, "feedback_log") if with_feedback else None
     return FB.apply_feedback(base, log)
 

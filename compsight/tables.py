@@ -87,9 +87,10 @@ GAZETTEER_SCHEMA = T.StructType([
 ])
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read one Parquet table ``<folder>/<name>.parquet``, whole or only what ``schema`` holds."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def table_version(spark: SparkSession, folder: str, *names: str) -> int | None:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compsight.functions.addresses import match_key
-from compsight.operators.geocoding import standardize_addresses
+from compsight.operators.geocoding import resolve_misspelled, standardize_addresses
 from compsight.operators.pairs import MODEL_FEATURES
 from compsight.plans.recommend import factors, stored_candidates
 from compsight.sources.appraisals import read_appraisal_documents
@@ -38,6 +38,33 @@ def test_french_avenues_precede_their_name(spark):
     assert got == {"2": ("avenue Birchknoll", None), "5": ("Birchknoll Avenue", "Stonefield")}
 
 
+def test_french_street_names_of_several_words(spark):
+    rows = spark.createDataFrame([("12 rue de la Montagne Montreal",), ("3 chemin sainte foy quebec qc",), ("7 rue du parc",),
+                                  ("8 rue alderbank stonefield",)], "address string")
+    provinces = spark.createDataFrame([("QC", "Quebec")], "code string, name string")
+    got = {r.civic: (r.street, r.town) for r in standardize_addresses(rows, provinces).collect()}
+    assert got == {"12": ("rue de la Montagne", "Montreal"), "3": ("chemin Sainte Foy", "Quebec"),
+                   "7": ("rue du Parc", None), "8": ("rue Alderbank", "Stonefield")}
+
+
+def test_misspelled_streets_resolve_if_clear(spark):
+    gazetteer = spark.createDataFrame(
+        [("12 Birchknoll Road", "Stonefield", "ON", 1.0, 2.0), ("14 Marlow Street", "Stonefield", "ON", 3.0, 4.0),
+         ("14 Harlow Street", "Oakvale", "ON", 5.0, 6.0), ("9 15th Avenue", "Oakvale", "ON", 7.0, 8.0)],
+        "address string, city string, province string, lat double, lon double")
+    provinces = spark.createDataFrame([("ON", "Ontario")], "code string, name string")
+    want = {"12 birchknol road": (1.0, 2.0), "12 Birchknolll Rd": (1.0, 2.0), "12 birchkmoll road, stonefield, on": (1.0, 2.0),
+            "14 barlow street": None,              # two streets are as near
+            "14 barlow street, oakvale": (5.0, 6.0),
+            "12 birchknol road, oakvale": None,    # another town
+            "12 birchnol road": None,              # two letters off
+            "13 birchknol road": None,             # no such number
+            "9 16th avenue": None, "": None, None: None}
+    rows = spark.createDataFrame([(a,) for a in want], "address string")
+    got = {r.address: (r.lat, r.lon) for r in resolve_misspelled(rows, gazetteer, provinces).collect()}
+    assert got == {a: place for a, place in want.items() if place}
+
+
 def test_match_keys(spark):
     want = {"12 Elm Street": "12 elm st", "12 Elm St.": "12 elm st", "Unit 4 - 9 Broadway Avenue": "4 9 broadway ave",
             "": "", " Suite ": "", None: None, "3 Streetsville Rd": "3 streetsville rd"}

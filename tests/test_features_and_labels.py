@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from compsight.plans import features, recommend, training
+from compsight.plans.common import cleaned_records
 
-from .conftest import assert_same
+from .conftest import assert_same, spark_rows
 
 JOBS = [
     (features.property_type_lookup, features.PROPERTY_TYPE_LOOKUP_SQL),
@@ -32,3 +33,21 @@ JOBS = [
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
 def test_job_matches_sql(spark, folder, job, sql):
     assert_same(job(spark, folder), folder, sql)
+
+
+def test_only_needed_fields_are_read(spark, small_folder):
+    plan = features.sold_recently(spark, small_folder)._jdf.queryExecution().optimizedPlan()
+    scans = [leaf.schema() for leaf in (plan.collectLeaves().apply(i) for i in range(plan.collectLeaves().size()))]
+    assert [{c for c in scan.fieldNames() if not c.startswith("_")} for scan in scans] == [
+        {"order_id", "subject", "comps", "properties", "received_at"}]
+    read = scans[0].simpleString()
+    assert "subject:struct<effective_date:string>" in read
+    assert "comps:array<struct<sale_date:string>>" in read
+    assert "properties:array<struct<close_date:string>>" in read
+
+
+def test_a_role_without_wanted_fields_still_counts(spark, folder):
+    """Subjects have no price, but an appraisal without a subject isn't usable."""
+    some = cleaned_records(spark, folder, fields=("price_raw",)).select("order_id", "role", "pos", "price")
+    every = cleaned_records(spark, folder).select("order_id", "role", "pos", "price")
+    assert spark_rows(some) == spark_rows(every)

@@ -102,31 +102,36 @@ def _maybe_in(ids: DataFrame, value: Column) -> Column:
                     F.pmod(F.shiftright(sought, 32), F.lit(63)).cast("int")) == 1
 
 
+def _enough() -> Column:
+    """Whether a group of forms is large enough to hold a template."""
+    return ((F.count("*") >= VARIED_LINES) & (F.sum("docs") >= VARIED_DOCS)).alias("enough")
+
+
 def _compared_tokens(spark: SparkSession, docs: DataFrame, forms: DataFrame) -> DataFrame:
-    """Hashes of the tokens behind the leading ones (``rest``), for forms in leaves with several of them.
+    """Hashes of the tokens behind the leading ones and their places (``rest``), for forms that can have a template.
 
     They are read from the first document that holds the form.
     """
     long = forms.where(F.col("tokens") >= LEADING_TOKENS + LEAST_COMPARED)
-    crowded = long.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= VARIED_LINES).select("leaf")
+    crowded = long.groupBy("leaf").agg(_enough()).where("enough").select("leaf")
     path = fresh_dir(spark, "compared-lines")
-    long.join(crowded, "leaf").select("leaf", "form", "first_doc").write.parquet(f"{path}/met")
+    long.join(crowded, "leaf").select("leaf", "form", "docs", "needed", "first_doc").write.parquet(f"{path}/met")
     met = spark.read.parquet(f"{path}/met")
     behind = F.transform(F.split("text", "\n", -1), lambda x: let(_form(x, _tokens(x)), lambda f: F.struct(
         F.xxhash64(f).alias("form"),
         F.transform(F.slice(f, F.lit(LEADING_TOKENS + 1), F.greatest(F.size(f), F.lit(1))),
-                    lambda w: F.xxhash64(w)).alias("rest"))))
+                    lambda w, i: F.xxhash64(i, w)).alias("rest"))))
     held = (docs.where(_maybe_in(met.select("first_doc"), F.col("doc_id")))
             .select(F.col("doc_id").alias("first_doc"), F.explode(F.filter(
                 behind, lambda b: F.size(b["rest"]) >= LEAST_COMPARED)).alias("held"))
             .select("first_doc", "held.*"))
-    (met.join(held, ["first_doc", "form"]).groupBy("leaf", "form").agg(F.first("rest").alias("rest"))
+    (met.join(held, ["first_doc", "form"]).groupBy("leaf", "form", "docs", "needed").agg(F.first("rest").alias("rest"))
      .write.parquet(f"{path}/rest"))
     return spark.read.parquet(f"{path}/rest")
 
 
 def _alike(rest: DataFrame) -> DataFrame:
-    """Forms that may come from one template: ``form`` and ``template``. A form can have several."""
+    """Forms that may come from one template: ``form`` with its counts and ``template``. A form can have several."""
     size = F.size("rest")
     may_differ = (size - F.ceil(size * SIMILARITY)).cast("int")
     step = F.greatest(F.floor(may_differ / 2).cast("int"), F.lit(1))
@@ -134,7 +139,8 @@ def _alike(rest: DataFrame) -> DataFrame:
                          lambda i: F.least(i, size - may_differ))
     but_one_stretch = F.transform(starts, lambda i: F.xxhash64(
         F.lit("without"), "leaf", i, F.slice("rest", F.lit(1), i), F.slice("rest", i + may_differ + 1, size)))
-    same = rest.select("form", F.explode(but_one_stretch).alias("template"))
+    counts = ["form", "docs", "needed"]
+    same = rest.select(*counts, F.explode(but_one_stretch).alias("template"))
 
     # With one stretch more than there are places that may differ, one stretch is the same in any two lines that are alike.
     def border(b: Column) -> Column:
@@ -142,15 +148,16 @@ def _alike(rest: DataFrame) -> DataFrame:
 
     one_stretch = F.transform(F.sequence(F.lit(0), may_differ), lambda b: F.xxhash64(
         F.lit("with"), "leaf", b, F.slice("rest", border(b) + 1, border(b + 1) - border(b))))
-    placed = rest.select("form", "rest", F.explode(F.concat(F.array(F.xxhash64("leaf")), one_stretch)).alias("template"))
-    crowded = placed.groupBy("template").agg(F.count("*").alias("of")).where(F.col("of") >= VARIED_LINES)
-    placed = placed.join(crowded, "template")
+    # Tokens follow only where enough lines have met.
+    placed = rest.select("form", "docs", F.explode(F.concat(F.array(F.xxhash64("leaf")), one_stretch)).alias("template"))
+    crowded = placed.groupBy("template").agg(F.count("*").alias("of"), _enough()).where("enough").drop("enough")
+    placed = placed.drop("docs").join(crowded, "template").join(rest, "form")
     usual = (placed.select("template", "of", F.posexplode("rest").alias("place", "token"))
              .groupBy("template", "of", "place", "token").agg(F.count("*").alias("n")).where("n * 2 >= of")
              .groupBy("template", "place").agg(F.max(F.struct("n", "token")).alias("most"))
-             .groupBy("template").agg(F.map_from_entries(F.collect_list(F.struct("place", "most.token"))).alias("usual")))
-    agree = F.size(F.filter(F.transform("rest", lambda t, i: F.try_element_at("usual", i) == t), lambda same: same))
-    return same.union(placed.join(usual, "template").where(agree >= size * SIMILARITY).select("form", "template"))
+             .groupBy("template").agg(F.collect_list("most.token").alias("usual")))
+    agree = F.size(F.array_intersect("rest", "usual"))
+    return same.union(placed.join(usual, "template").where(agree >= size * SIMILARITY).select(*counts, "template"))
 
 
 def _varied_templates(spark: SparkSession, docs: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -162,15 +169,14 @@ def _varied_templates(spark: SparkSession, docs: DataFrame, distinct: DataFrame)
     _alike(_compared_tokens(spark, docs, forms)).write.parquet(path)
     alike = spark.read.parquet(path)
     # Templates of the same forms are one.
-    found = (alike.join(forms.select("form", "docs", "needed"), "form")
-             .groupBy("template").agg(F.count("*").alias("forms"), F.sum("docs").alias("docs"), needed,
-                                      F.bit_xor("form").alias("held"))
+    found = (alike.groupBy("template").agg(F.count("*").alias("forms"), F.sum("docs").alias("docs"), needed,
+                                          F.bit_xor("form").alias("held"))
              .where((F.col("forms") >= VARIED_LINES) & (F.col("docs") >= F.col("needed")))
              .groupBy("forms", "held").agg(F.min("template").alias("template"), needed)
              .select("template", "needed"))
     by_digits = forms.where((F.col("lines") >= VARIED_LINES) & (F.col("docs") >= F.col("needed"))).select(
         "form", F.xxhash64(F.lit("digits"), "form").alias("template"), "needed")
-    return (alike.join(found, "template").select("form", "template", "needed").union(by_digits)
+    return (alike.drop("needed").join(found, "template").select("form", "template", "needed").union(by_digits)
             .join(distinct.select("form", "line"), "form").select("line", "template", "needed"))
 
 

@@ -148,9 +148,10 @@ def _alike(rest: DataFrame) -> DataFrame:
 
     one_stretch = F.transform(F.sequence(F.lit(0), may_differ), lambda b: F.xxhash64(
         F.lit("with"), "leaf", b, F.slice("rest", border(b) + 1, border(b + 1) - border(b))))
-    # Tokens follow only where enough lines have met.
+    # Tokens follow only where enough lines have met, and once for all places at which the same lines meet.
     placed = rest.select("form", "docs", F.explode(F.concat(F.array(F.xxhash64("leaf")), one_stretch)).alias("template"))
-    crowded = placed.groupBy("template").agg(F.count("*").alias("of"), _enough()).where("enough").drop("enough")
+    crowded = (placed.groupBy("template").agg(F.count("*").alias("of"), F.bit_xor("form").alias("held"), _enough())
+               .where("enough").groupBy("of", "held").agg(F.min("template").alias("template")).drop("held"))
     placed = placed.drop("docs").join(crowded, "template").join(rest, "form")
     usual = (placed.select("template", "of", F.posexplode("rest").alias("place", "token"))
              .groupBy("template", "of", "place", "token").agg(F.count("*").alias("n")).where("n * 2 >= of")

@@ -206,8 +206,8 @@ def recurring_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(F.collect_set("line").alias("drop")))
 
 
-def drop_recurring_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents without recurring lines, and the number of lines dropped (``lines_dropped``).
+def drop_recurring_lines(spark: SparkSession, docs: DataFrame, count_name: str = "lines_dropped") -> DataFrame:
+    """The documents without recurring lines, and the number of lines dropped in a column ``count_name``.
 
     All columns stay.  NULL and empty texts stay as they are, and documents that
     lose every line stay with an empty text.  Rows that repeat an id count as one
@@ -223,10 +223,10 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     joined = docs.where(touched).join(found, F.col("doc_id") == F.col("_id"), "left").drop("_id").unionByName(
         docs.where(~touched).withColumn("_drop", F.lit(None).cast("array<bigint>"))).withColumn(
         "_rest", F.when(F.col("_drop").isNotNull(), rest))
-    dropped = F.coalesce(F.size(lines) - F.size("_rest"), F.lit(0))
+    dropped = F.when(F.col("_rest").isNotNull(), F.size(lines) - F.size("_rest")).otherwise(0)
     text = F.coalesce(F.array_join("_rest", "\n"), F.col("text"))
     return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns],
-                         dropped.alias("lines_dropped"))
+                         dropped.alias(count_name))
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:

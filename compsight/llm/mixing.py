@@ -198,7 +198,9 @@ def mixed_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
             .agg(F.sum("words").alias("words"), F.sort_array(F.collect_list(F.struct("start", "words"))).alias("runs"))
             .groupBy(F.col("doc_id").alias("id"))
             .agg(F.collect_list(F.struct("copy", "round", "words", "runs")).alias("takes")))
-    rows = with_copy(docs.withColumn("_hash", F.xxhash64(F.coalesce("text", F.lit("")))), "_hash", "source")
+    # Further columns may have any names, so they are renamed on the way.
+    others = {c: f"_other_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "source", "text")}
+    rows = with_copy(docs.withColumnsRenamed(others).withColumn("_hash", F.xxhash64(F.coalesce("text", F.lit("")))), "_hash", "source")
     words = F.regexp_extract_all("text", F.lit(rf"(?:^[{SPACE}]+)?{WORD}[{SPACE}]*"), F.lit(0))
     chosen = (rows.join(runs, F.col("doc_id").eqNullSafe(F.col("id")))
               .withColumn("take", F.explode(F.filter("takes", lambda t: t["copy"] == F.col("copy"))))
@@ -207,7 +209,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
                               F.col("take.runs"), lambda r: F.slice(
                                   w, (r["start"] + 1).cast("int"), r["words"].cast("int")))), "")))))
     new = {"text": F.col("_text").alias("text"), "n_chars": F.char_length("_text").cast("long").alias("n_chars")}
-    return chosen.select(*[new.get(c, F.col(c)) for c in docs.columns])
+    return chosen.select(*[new[c] if c in new else F.col(others.get(c, c)).alias(c) for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

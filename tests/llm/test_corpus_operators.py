@@ -268,3 +268,17 @@ def test_pipeline_runs_on_odd_rows(spark, docs, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     out = corpus_pipeline.run(spark, str(tmp_path))
     assert out.count() > 0 and out.where(~F.col("intact")).count() == 0
+
+
+def test_further_columns_may_have_any_names(spark):
+    """Columns named like ones that the stages compute come back as they were given."""
+    line = "the quick brown fox jumps over the lazy dog near the old river bank"
+    rows = [(i, "web", f"{line}\nown words of document {chr(97 + i) * 5}", f"i{i}", f"t{i}", f"c{i}", f"l{i}") for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, id string, takes string, copy string, "
+                                       "lines_dropped string")
+    rest = line_templates.drop_recurring_lines(spark, docs, "_n")
+    assert {(r.doc_id, r._n, r.lines_dropped) for r in rest.collect()} == {(i, int(i > 0), f"l{i}") for i in range(4)}
+    mix = mixing.mixed_documents(spark, docs)
+    assert mix.columns == docs.columns
+    got = mix.select("doc_id", "id", "takes", "copy", "lines_dropped").distinct().collect()
+    assert got and all(tuple(r) == (r.doc_id, *(f"{c}{r.doc_id}" for c in "itcl")) for r in got)

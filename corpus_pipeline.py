@@ -28,8 +28,8 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def without_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that recur in other documents, and documents of which nothing else is left."""
-    rest = line_templates.drop_recurring_lines(spark, docs)
-    kept = rest.where((F.col("lines_dropped") == 0) | (F.trim("text") != ""))
+    rest = line_templates.drop_recurring_lines(spark, docs, "_lines_dropped")
+    kept = rest.where((F.col("_lines_dropped") == 0) | (F.trim("text") != ""))
     return kept.select(*[F.char_length("text").cast("bigint").alias(c) if c == "n_chars" else F.col(c)
                          for c in docs.columns])
 

@@ -9,8 +9,13 @@ class at least is the same in both sets.  Each class, with what a set has in it,
 is a key.  Sets are dealt with others of about their size, and also with the next
 smaller ones, as links reach across that border.  In small sets classes would
 often be empty; there the keys are the sets' first shingles in a common order, as
-many as a linked set can't all lack.  All keys are sorted across the cluster, and
-documents that meet under a key form a group.
+many as a linked set can't all lack.  All keys are sorted across the cluster.
+
+Many documents that meet under a key are unlike all the same, and in a large corpus
+such meetings would chain most documents together.  So each document also has a
+sketch: how many of its shingles fall into each of some bins.  Sets whose counts
+differ by more than linked sets can differ are not linked.  What the sketches leave
+joined up forms a group.
 
 Small groups are compared in one task.  In larger ones each document belongs to
 the region of its nearest pivot.  Documents that are linked to that pivot are
@@ -30,6 +35,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import BROADCAST_MAX_ROWS
 from ..session import fresh_dir
 from ..tables import read_table
 from .columns import only
@@ -40,7 +46,11 @@ SMALL_SET = 64
 BLOCK_WEIGHT = 200_000
 DOCUMENT_WEIGHT = 200
 PIVOTS = 16
+# Documents that met the same one are told apart by their sketches if there are no more than this.
+MOST_MET = 10_000
+_TEXTS_AT_ONCE = 500
 _COLUMNS = 1 << 12
+_LEAST_BINS, _BIN_SHINGLES, _FULL = 64, 4, 255
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -99,22 +109,68 @@ def regions(held: np.ndarray, percent: int, borders: np.ndarray) -> np.ndarray:
     return np.concatenate(found) if found else held
 
 
+def sketch(held: np.ndarray) -> bytes:
+    """Number of shingles in each bin, up to ``_FULL``. Larger sets have more bins, always a power of two."""
+    bins = 1 << (max(_LEAST_BINS, len(held) // _BIN_SHINGLES) - 1).bit_length()
+    at = _spread(held.view(np.uint64) + np.uint64(2)) & np.uint64(bins - 1)
+    return np.minimum(np.bincount(at.astype(np.int64), minlength=bins), _FULL).astype(np.uint8).tobytes()
+
+
+def _folded(counts: np.ndarray, bins: int) -> np.ndarray:
+    """The counts that the same sets have in fewer bins."""
+    return np.minimum(counts.reshape(len(counts), -1, bins).sum(axis=1, dtype=np.int32), _FULL)
+
+
+def likely_links(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join up all documents whose sketches don't rule out that they are linked."""
+    bins = np.array([len(s) for s in sketches])
+    tables = [(rows, np.frombuffer(b"".join(sketches[rows]), np.uint8).reshape(len(rows), -1))
+              for rows in (np.flatnonzero(bins == b) for b in np.unique(bins))]
+    found, left = [], np.ones(len(ids), bool)
+    for first in range(len(ids)):
+        queue = [first] if left[first] else []
+        left[first] = False
+        while queue:
+            at = queue.pop()
+            own = np.frombuffer(sketches[at], np.uint8)[None]
+            for rows, table in tables:
+                open_rows = left[rows]
+                others = rows[open_rows]
+                if not len(others):
+                    continue
+                common = min(own.shape[1], table.shape[1])
+                apart = np.abs(_folded(table[open_rows], common) - _folded(own, common)).sum(axis=1)
+                new = others[(100 + percent) * apart <= (100 - percent) * (sizes[at] + sizes[others])]
+                left[new] = False
+                queue += new.tolist()
+                found += [(int(ids[at]), int(ids[other])) for other in new]
+    return found
+
+
+def _few_at_once(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in small frames, as what is made of a text can take more memory than the text."""
+    for batch in batches:
+        for start in range(0, len(batch), _TEXTS_AT_ONCE):
+            yield batch[start:start + _TEXTS_AT_ONCE].reset_index(drop=True)
+
+
 def _described(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Each document's number of shingles, two hashes of its set, and its regions."""
+    """Each document's number of shingles, two hashes of its set, its regions and its sketch."""
     borders = size_borders(percent)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _few_at_once(batches):
             rows = []
             for text in batch["text"]:
                 held = shingles(word_hashes(text), size)
                 mix = _spread(held.view(np.uint64)).sum().astype(np.uint64).view(np.int64)
-                rows.append((len(held), int(held.sum()), int(mix), regions(held, percent, borders)))
-            yield batch.drop(columns="text").join(pd.DataFrame(rows, columns=["n", "sum", "mix", "regions"]))
+                rows.append((len(held), int(held.sum()), int(mix), regions(held, percent, borders), sketch(held)))
+            yield batch.drop(columns="text").join(pd.DataFrame(rows, columns=["n", "sum", "mix", "regions", "sketch"]))
 
     # pandas would turn ids that stand beside a NULL into floating-point numbers.
     given = texts.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNotNull().alias("named"), "text")
-    return (given.mapInPandas(describe, "doc_id bigint, named boolean, n int, sum bigint, mix bigint, regions array<bigint>")
+    return (given.mapInPandas(describe, "doc_id bigint, named boolean, n int, sum bigint, mix bigint, "
+                                        "regions array<bigint>, sketch binary")
             .withColumn("doc_id", F.when(F.col("named"), F.col("doc_id"))).drop("named"))
 
 
@@ -161,13 +217,16 @@ def links(ids: np.ndarray, sets: list[np.ndarray], rows: int, percent: int) -> l
     return [(int(ids[a]), int(ids[b])) for a, b in spanning(linked)]
 
 
-def _meetings(spark: SparkSession, keys: DataFrame, path: str) -> DataFrame:
-    """Links ``u``, ``v`` that join up the documents under each key.
+def _meetings(spark: SparkSession, usable: DataFrame, percent: int, path: str) -> DataFrame:
+    """Links ``u``, ``v`` that join up the documents that met under a key and may be linked.
 
     Keys are sorted over all partitions, so that one that a large part of all
     documents share spreads over several.  Each partition links its documents to
     the first it has under their key, and names the firsts under its outermost
-    keys, which may go on in the partitions beside it.
+    keys, which may go on in the partitions beside it.  All documents that met the
+    same first are then compared by their sketches.  Links under keys that may not be
+    complete where they were found (``cut``) stay as they are, and so do those to a
+    document that very many others met.
     """
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = None
@@ -178,21 +237,37 @@ def _meetings(spark: SparkSession, keys: DataFrame, path: str) -> DataFrame:
             begins = np.concatenate(([True], key[1:] != key[:-1]))
             first = doc[np.maximum.accumulate(np.where(begins, np.arange(len(key)), 0))]
             if last is None:
-                yield pd.DataFrame({"u": doc[:1], "v": doc[:1], "edge": key[:1]})
+                yield pd.DataFrame({"u": doc[:1], "v": doc[:1], "edge": key[:1], "cut": True})
             elif last[0] == key[0]:
                 first[:int(np.argmin(key == key[0])) or len(key)] = last[1]
             last = key[-1], first[-1]
-            met = pd.DataFrame({"u": doc, "v": first})[doc != first].drop_duplicates()
+            cut = (key == key[0]) | (key == key[-1])
+            met = pd.DataFrame({"u": doc, "v": first, "cut": cut})[doc != first].drop_duplicates()
             yield met.assign(edge=pd.array([None] * len(met), dtype="Int64"))
         if last is not None:
-            yield pd.DataFrame({"u": [last[1]], "v": [last[1]], "edge": [last[0]]})
+            yield pd.DataFrame({"u": [last[1]], "v": [last[1]], "edge": [last[0]], "cut": True})
 
-    (keys.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
-     .mapInPandas(meet, "u bigint, v bigint, edge bigint").write.parquet(f"{path}/meetings"))
+    (usable.select("doc_id", F.explode("regions").alias("key"))
+     .repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
+     .mapInPandas(meet, "u bigint, v bigint, edge bigint, cut boolean").write.parquet(f"{path}/meetings"))
     met = spark.read.parquet(f"{path}/meetings")
     edges = met.where("edge IS NOT NULL")
     firsts = edges.groupBy("edge").agg(F.min("u").alias("least"))
-    return met.where("edge IS NULL").select("u", "v").union(edges.join(firsts, "edge").select("u", "least"))
+
+    whole = met.where("NOT cut").select("u", "v").distinct()
+    whole = whole.join(whole.groupBy("v").agg((F.count("*") > MOST_MET).alias("many")), "v")
+    around = whole.where("NOT many")
+    around = around.select("v", F.col("u").alias("doc_id")).union(around.select("v", "v").distinct())
+    sketched = around.join(usable.select("doc_id", "n", "sketch"), "doc_id").groupBy("v").agg(
+        *[F.collect_list(c).alias(c) for c in ("doc_id", "n", "sketch")])
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [link for row in batch.itertuples() for link in likely_links(row.doc_id, row.n, row.sketch, percent)]
+            yield pd.DataFrame(found, columns=["u", "v"], dtype="int64")
+
+    return (sketched.mapInPandas(compare, "u bigint, v bigint").union(whole.where("many").select("u", "v"))
+            .union(met.where("edge IS NULL AND cut").select("u", "v")).union(edges.join(firsts, "edge").select("u", "least")))
 
 
 def _weight(n: str) -> Column:
@@ -312,15 +387,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
     usable = described.where("n > 0 AND doc_id IS NOT NULL")
     usable.groupBy(*same).agg(F.min("doc_id").alias("doc_id")).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
-    met = _meetings(spark, usable.select("doc_id", F.explode("regions").alias("key")), path)
+    met = _meetings(spark, usable, percent, path)
     grouped = _grouped(spark, sets, connected_components(spark, met), path)
 
     def reshingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _few_at_once(batches):
             batch["held"] = [shingles(word_hashes(t), size) for t in batch["text"]]
             yield batch.drop(columns="text")
 
-    (texts.join(grouped, "doc_id").mapInPandas(
+    # Where few documents are left to compare, the texts of all others needn't move.
+    few = grouped.count() <= BROADCAST_MAX_ROWS
+    (texts.join(F.broadcast(grouped) if few else grouped, "doc_id").mapInPandas(
         reshingle, "doc_id bigint, held array<bigint>, joined bigint, blocks bigint, pivot boolean")
      .where(F.size("held") > 0).write.parquet(f"{path}/held"))
     members = spark.read.parquet(f"{path}/held")
@@ -340,7 +417,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
 
     named = (sets.join(components, F.col("doc_id") == F.col("node"), "left")
              .select(*same, F.coalesce("component", "doc_id").alias("component_id")))
-    return (described.drop("regions").join(named, same, "left")
+    return (described.drop("regions", "sketch").join(named, same, "left")
             .select("doc_id", F.col("n").cast("bigint").alias("n_shingles"),
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
 

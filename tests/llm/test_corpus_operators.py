@@ -246,6 +246,26 @@ def test_groups_of_any_size_match_brute_force(spark, monkeypatch, weight, size,
     assert got == components_by_brute_force(rows, size, percent)
 
 
+def test_documents_that_share_a_passage_form_no_group(spark, tmp_path):
+    rows = [(i, f"{prose(i, 12)} one two three four five six {prose(1000 + i, 12)}") for i in range(300)]
+    copies = [(1000 + i, f"{text} more") for i, text in rows[:20]]
+    described = jaccard_join._described(spark.createDataFrame(rows + copies, "doc_id long, text string"), 5, 80)
+    met = jaccard_join._meetings(spark, described.coalesce(1), 80, str(tmp_path)).where("u <> v").collect()
+    pairs = {(min(r), max(r)) for r in met}
+    assert {(i, 1000 + i) for i in range(20)} <= pairs and len(pairs) < 40
+
+
+def test_sketches_never_part_linked_sets():
+    rng = np.random.default_rng(5)
+    for n in (3, 70, 255, 256, 260, 1030, 40_000):
+        one = np.unique(rng.integers(-1 << 62, 1 << 62, n))
+        for other in (one[n // 5:], np.concatenate((one, rng.integers(-1 << 62, 1 << 62, n // 4)))):
+            sets = [one, other]
+            found = jaccard_join.likely_links(np.array([1, 2]), np.array([len(s) for s in sets]), np.array(
+                [jaccard_join.sketch(s) for s in sets], object), 80)
+            assert bool(found) or not jaccard_join.similarity(sets, 1, 80)[1][0, 1]
+
+
 def test_links_at_the_limit(spark):
     # 18 of 20 shingles are shared by the first two, 17 of 20 by the first and the last.
     words = [f"w{i}" for i in range(40)]

@@ -80,6 +80,19 @@ def test_gradients_match_all_pairs(monkeypatch, pairs_at_once):
         assert np.allclose(pair_gradients(scores, labels, starts), want)
 
 
+def test_values_fall_into_bins():
+    values = np.array([[np.nan, -1.0], [1.0, 0.0], [1.5, np.nan], [9.0, 7.0]])
+    assert ranking.binned(values, [[1.0, 2.0], []]).tolist() == [[0, 1], [2, 1], [2, 0], [3, 1]]
+
+
+def test_histograms_match_a_plain_sum():
+    rng = np.random.default_rng(3)
+    bins, node, gradients = rng.integers(0, 5, (60, 3)).astype(np.uint8), rng.integers(0, 4, 60), rng.normal(size=(2, 60))
+    found = ranking.node_histograms(bins, gradients, node, 4, 5)
+    for n, f, b in np.ndindex(4, 3, 5):
+        assert np.allclose(found[:, n, f, b], gradients[:, (node == n) & (bins[:, f] == b)].sum(axis=1))
+
+
 def test_blocks_hold_whole_orders(monkeypatch):
     monkeypatch.setattr(ranking, "BLOCK_ROWS", 10)
     orders = [name for name, n in (("a", 3), ("b", 25), ("c", 4), ("d", 9), ("e", 1)) for _ in range(n)]

@@ -168,6 +168,16 @@ class PieceModel:
         return text[1:]
 
 
+def encoded_batch(model: PieceModel, texts: pd.Series) -> pd.DataFrame:
+    """Ids of each text, and whether they give it back. Only one text's ids are held as a list at a time."""
+    ids, intact = np.empty(len(texts), object), np.empty(len(texts), object)
+    for i, text in enumerate(texts):
+        if text is not None:
+            found = model.encode(text)
+            ids[i], intact[i] = np.array(found, np.int32), model.decode(found) == text
+    return pd.DataFrame({"ids": ids, "intact": intact})
+
+
 def encoded(text: Column, model: PieceModel) -> Column:
     """Ids of each text (``ids``) and whether decoding gives the same text again (``intact``); NULL for NULL.
 
@@ -177,11 +187,7 @@ def encoded(text: Column, model: PieceModel) -> Column:
 
     @F.pandas_udf("ids array<int>, intact boolean")
     def encode(texts: pd.Series) -> pd.DataFrame:
-        model = shared.value
-        ids = [None if t is None else model.encode(t) for t in texts]
-        intact = [None if t is None else model.decode(i) == t for t, i in zip(texts, ids, strict=True)]
-        arrays = [None if i is None else np.array(i, np.int32) for i in ids]
-        return pd.DataFrame({"ids": pd.Series(arrays, dtype=object), "intact": pd.Series(intact, dtype=object)})
+        return encoded_batch(shared.value, texts)
 
     return encode(text)
 

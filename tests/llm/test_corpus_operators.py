@@ -3,8 +3,10 @@
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +75,17 @@ def test_streaming_search_finds_the_best_segmentation():
         assert sum(score[i] for i in model.stream(text)) == pytest.approx(best[-1])
 
 
+def test_ids_of_a_batch_are_held_compactly():
+    model = piece_tokenizer.PieceModel({"▁a": (300, -1.0), "▁b": (301, -1.0)}, list(range(10, 266)))
+    texts = pd.Series(["a b" + " a b" * 2_000] * 100 + [None])
+    tracemalloc.start()
+    found = piece_tokenizer.encoded_batch(model, texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["intact"].tolist() == [True] * 100 + [None] and found["ids"][100] is None
+    assert peak < 2 * sum(ids.nbytes for ids in found["ids"][:100])
+
+
 def test_language_mixtures(spark):
     rows = [("the house and the river are there with them", "en"), ("le fleuve et la maison sont dans les prés", "fr")]
     model = languages.learn_languages(spark.createDataFrame(rows * 3 + [(None, "en"), ("x", None)], "text string, lang string"))

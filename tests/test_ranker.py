@@ -129,6 +129,15 @@ def test_held_out_candidates_beat_the_shuffled_control(spark):
     assert spark.conf.getAll == before
 
 
+def test_a_model_does_not_depend_on_how_rows_are_dealt(spark, monkeypatch):
+    table, trees = preferences(spark, 150).cache(), []
+    for most in (10_000, 300):
+        monkeypatch.setattr(ranking, "_TASK_ROWS", (10_000, most))
+        monkeypatch.setattr(ranking, "BLOCK_ROWS", most // 5)
+        trees.append(PairwiseRanker(MODEL_FEATURES, params=RankerParams(n_rounds=6, checkpoint_every=4)).fit(table).trees)
+    assert trees[0] == trees[1] and len(trees[0]) == 6
+
+
 def test_runs_split_by_their_own_labels(spark):
     runs = split_runs(spark, preferences(spark, 40))
     for run in ("true", "shuffled"):

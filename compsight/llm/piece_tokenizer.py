@@ -20,14 +20,17 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..tables import read_table
 from .columns import only
 
 MODEL_FILE = "piece_bpe_32k.model"
 REMEMBERED_WORDS = 250_000  # in each worker
+TEXTS_AT_ONCE = 256
 
 _SPACE = "▁"
 _OWN_SPACE = "\ud800"  # stands for the space sign where a text itself has it; no valid text holds a surrogate
@@ -178,18 +181,27 @@ def encoded_batch(model: PieceModel, texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"ids": ids, "intact": intact})
 
 
-def encoded(text: Column, model: PieceModel) -> Column:
-    """Ids of each text (``ids``) and whether decoding gives the same text again (``intact``); NULL for NULL.
+def encoded(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Each ``doc_id`` with its text's ids, and whether decoding gives the same text again; NULL for NULL.
 
-    The model is broadcast, so that a worker keeps the words it knows from task to task.
+    The model is broadcast, so that a worker keeps the words it knows from task to
+    task.  Of each batch it turns a few texts at a time into strings and sends their
+    ids off before it goes on, so that neither side holds a batch's worth of them.
     """
-    shared = SparkSession.active().sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("ids array<int>, intact boolean")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        return encoded_batch(shared.value, texts)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                found = encoded_batch(shared.value, part["text"].to_pandas())
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(found["ids"], pa.list_(pa.int32())),
+                                                  pa.array(found["intact"], pa.bool_())], ["doc_id", "ids", "intact"])
 
-    return encode(text)
+    rows = only(docs, "doc_id", "text")
+    schema = T.StructType([rows.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("intact", T.BooleanType())])
+    return rows.mapInArrow(encode, schema)
 
 
 def decoded(ids: Column, model: PieceModel) -> Column:
@@ -208,9 +220,8 @@ def encode_documents(docs: DataFrame, model_file: str | None = None) -> DataFram
     variable TOKENIZER_DIR names.
     """
     model = PieceModel.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    rows = only(docs, "doc_id", "text").select("doc_id", encoded(F.col("text"), model).alias("e"))
-    return rows.select("doc_id", F.col("e.ids").alias("ids"), F.coalesce(F.size("e.ids"), F.lit(0)).alias("n_ids"),
-                       F.col("e.intact").alias("intact"))
+    return encoded(docs, model).select(
+        "doc_id", "ids", F.when(F.col("ids").isNull(), 0).otherwise(F.size("ids")).alias("n_ids"), "intact")
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

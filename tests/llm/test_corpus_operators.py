@@ -86,6 +86,15 @@ def test_ids_of_a_batch_are_held_compactly():
     assert peak < 2 * sum(ids.nbytes for ids in found["ids"][:100])
 
 
+def test_ids_leave_a_batch_in_portions(spark, monkeypatch):
+    monkeypatch.setattr(piece_tokenizer, "TEXTS_AT_ONCE", 2)
+    model = piece_tokenizer.PieceModel({"▁a": (300, -1.0), "▁b": (301, -1.0)}, list(range(10, 266)))
+    docs = spark.createDataFrame([*enumerate(["", "a", "b", None, "a b"])], "doc_id long, text string").coalesce(1)
+    encoded = piece_tokenizer.encoded(docs, model)
+    assert [tuple(r) for r in encoded.orderBy("doc_id").collect()] == [
+        (0, [], True), (1, [300], True), (2, [301], True), (3, None, None), (4, [300, 301], True)]
+
+
 def test_language_mixtures(spark):
     rows = [("the house and the river are there with them", "en"), ("le fleuve et la maison sont dans les prés", "fr")]
     model = languages.learn_languages(spark.createDataFrame(rows * 3 + [(None, "en"), ("x", None)], "text string, lang string"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from compsight.operators.cleaning import with_clean_values
 from compsight.plans import cleaning, ingest
 
 from .conftest import assert_same
@@ -31,3 +32,13 @@ JOBS = [
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
 def test_job_matches_sql(spark, folder, job, sql):
     assert_same(job(spark, folder), folder, sql)
+
+
+def test_baths_are_read_once_per_record(spark):
+    raw = spark.createDataFrame([(None, None, None), ("2F 1H", None, None), ("x", "1", "1"), (None, "3.0", "1")],
+                                "baths_raw string, full_raw string, half_raw string")
+    rows = with_clean_values(raw)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(r"(\d+)\s*F") <= 6
+    assert {tuple(r) for r in rows.select("bath_score", "full_baths", "half_baths").collect()} == {
+        (0.0, 0, 0), (2.5, 2, 1), (None, 0, 0), (3.5, 3, 1)}

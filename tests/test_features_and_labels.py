@@ -51,3 +51,12 @@ def test_a_role_without_wanted_fields_still_counts(spark, folder):
     some = cleaned_records(spark, folder, fields=("price_raw",)).select("order_id", "role", "pos", "price")
     every = cleaned_records(spark, folder).select("order_id", "role", "pos", "price")
     assert spark_rows(some) == spark_rows(every)
+
+
+def test_candidates_come_from_one_pass_over_the_pairs(spark, folder, monkeypatch):
+    calls, unfold = [], features.pairs
+    monkeypatch.setattr(features, "pairs", lambda *a, **k: calls.append(a) or unfold(*a, **k))
+    columns = ["order_id", "match_key", *recommend.ATTRIBUTE_COLUMNS]
+    rows = recommend.build_candidates(spark, folder, None).select(columns)
+    assert len(calls) == 1
+    assert_same(rows, folder, f"SELECT {', '.join(columns)} FROM ({features.CANDIDATE_ATTRIBUTES_SQL})")

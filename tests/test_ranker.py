@@ -145,3 +145,14 @@ def test_runs_split_by_their_own_labels(spark):
         assert n == {(0, False): 192, (0, True): 48, (1, False): 64, (1, True): 16}
     per_order = runs.groupBy("order_id").agg(F.sum("true_label") - F.sum("shuffled_label")).collect()
     assert {r[1] for r in per_order} == {0}
+
+
+def test_scores_follow_any_number_of_thresholds():
+    features, cuts = [f"f{i}" for i in range(300)], np.arange(300) / 4
+    trees = [{"feature": [0, -1, -1], "threshold": [float(c), 0.0, 0.0], "default_left": [i % 2 == 0, True, True],
+              "value": [0.0, 1.0, 0.0]} for i, c in enumerate(cuts)]
+    model = RankerModel(features, trees)
+    x = np.full((4, 300), np.nan)
+    x[:3, 0] = -np.inf, 10.0, np.inf
+    assert model.predict_numpy(x).tolist() == [300, 259, 0, 150]
+    assert model.thresholds()[:2] == [cuts.tolist(), []]

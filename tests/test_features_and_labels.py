@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from compsight.functions.dates import parse_date
 from compsight.plans import features, recommend, training
 from compsight.plans.common import cleaned_records
 
@@ -60,3 +61,15 @@ def test_candidates_come_from_one_pass_over_the_pairs(spark, folder, monkeypatch
     rows = recommend.build_candidates(spark, folder, None).select(columns)
     assert len(calls) == 1
     assert_same(rows, folder, f"SELECT {', '.join(columns)} FROM ({features.CANDIDATE_ATTRIBUTES_SQL})")
+
+
+def test_match_keys_are_found_once_to_choose_candidates_and_once_to_keep(spark, small_folder):
+    plan = features.dedup_candidates(spark, small_folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("unit|suite|apt") <= 2
+
+
+def test_dates_are_read_in_every_layout(spark):
+    texts = ["2024-3-5", "2024-03-05T00:00:00", "Mar/5/2024", "3/5/2024", "Mar 5, 2024", "march 5, 2024", " 03/05/2024 "]
+    rows = spark.createDataFrame([(t,) for t in [*texts, "5 March 2024", "-", "/", ","]], "text string")
+    found = [r[0] for r in rows.select(parse_date(rows["text"]).cast("date").cast("string")).collect()]
+    assert found == ["2024-03-05"] * len(texts) + [None] * 4

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from compsight.functions.addresses import match_key
 from compsight.operators.geocoding import resolve_misspelled, standardize_addresses
 from compsight.operators.pairs import MODEL_FEATURES
-from compsight.plans.recommend import factors, stored_candidates
+from compsight.plans.recommend import build_candidates, factors, store_unreviewed, stored_candidates
 from compsight.sources.appraisals import read_appraisal_documents
 from compsight.sources.geocode_cache import read_cache_documents
 
@@ -88,3 +88,14 @@ def test_new_feedback_changes_the_stored_candidates(spark, small_folder, tmp_pat
         "0 AS user_feedback", "1000000000000L + monotonically_increasing_id() AS seq")
     turned_down.write.mode("append").parquet(f"{tmp_path}/feedback_log.parquet")
     assert stored_candidates(spark, str(tmp_path)).count() == before.count() - 5
+
+
+def test_candidates_of_another_log_are_relabelled_and_not_cleaned_again(spark, small_folder, tmp_path):
+    for name in ("appraisals", "geocode_cache", "feedback_log", "review_votes", "explanation_responses", "gazetteer", "provinces"):
+        spark.read.parquet(f"{small_folder}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    folder = str(tmp_path)
+    log = spark.read.parquet(f"{folder}/feedback_log.parquet").where("seq % 2 = 0")
+    store_unreviewed(spark, folder)
+    found, want = stored_candidates(spark, folder, "half", log=log), build_candidates(spark, folder, log)
+    assert found.columns == want.columns and found.where("has_feedback").count() > 0
+    assert found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
